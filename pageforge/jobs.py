@@ -335,3 +335,209 @@ def csv_lines(kept: DataFrame, tz: str) -> DataFrame:
 def csv_sink(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """The dataset CSV's data lines, numbered, as field texts."""
     return csv_lines(_kept(spark, tables_dir, run_ts), session_tz(spark))
+
+
+# --- stored pages: lookup, robots, extraction, walks ---------------------------
+
+
+def _crawl(spark, tables_dir, user_agent=AGENT_DEFAULT, page_cap=None):
+    from pageforge.plans.crawl import CrawlRun
+
+    return CrawlRun(Tables(spark, tables_dir), user_agent, page_cap_override=page_cap)
+
+
+def page_lookup(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Outcome of every stored URL and every source seed: ok, missing, failed or blocked."""
+    from pageforge.operators.crawl import page_lookup as lookup
+
+    t = Tables(spark, tables_dir)
+    wanted = t.crawl_pages.select("url").unionByName(t.crawl_sources.select(F.col("seed_url").alias("url")))
+    return lookup(wanted, t.crawl_pages, t.robots_files, user_agent)
+
+
+def robots_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule rows of every fetched robots file."""
+    from pageforge.operators.robots import robots_rules as rules
+
+    return rules(Tables(spark, tables_dir).robots_files)
+
+
+def robots_filter(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Allowed or blocked, per distinct stored URL."""
+    from pageforge.operators.robots import robots_filter as rf
+
+    t = Tables(spark, tables_dir)
+    return rf(t.crawl_pages.select("url"), t.robots_files, user_agent)
+
+
+def _good_items(run, item):
+    from pageforge.sources.extract import items_of
+
+    good = run.lookup.where(F.col("outcome") == "ok").select("page_id")
+    return items_of(run.items, item).join(good, "page_id", "left_semi")
+
+
+def extract_books(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Book containers of every good stored page."""
+    run = _crawl(spark, tables_dir, user_agent)
+    return _good_items(run, "book").select(
+        "page_id", "pos", "title", "source_url", "price_raw", "rating_raw", "availability_raw"
+    )
+
+
+def extract_quotes(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Quote containers of every good stored page."""
+    run = _crawl(spark, tables_dir, user_agent)
+    return _good_items(run, "quote").select(
+        "page_id", "pos", "quote_raw", "author_raw", "tags_raw", "author_url", "source_url"
+    )
+
+
+def extract_links(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Next and category links of every good stored page."""
+    run = _crawl(spark, tables_dir, user_agent)
+    nxt = _good_items(run, "next").select("page_id", F.lit("next").alias("kind"), F.lit(0).alias("link_pos"), "anchor", "target")
+    cat = _good_items(run, "category").select("page_id", F.lit("category").alias("kind"), F.col("pos").alias("link_pos"), "anchor", "target")
+    return nxt.unionByName(cat)
+
+
+def extract_detail(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Product description of every good stored page (null when it has none)."""
+    from pageforge.sources.extract import items_of
+
+    run = _crawl(spark, tables_dir, user_agent)
+    good = run.lookup.where(F.col("outcome") == "ok").select("page_id", "url")
+    details = items_of(run.items, "detail").select("page_id", "description")
+    return good.join(details, "page_id", "left").select("page_id", "url", "description")
+
+
+def guess_next_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted successor of every stored URL on a catalogued host."""
+    from pageforge.functions.urls import url_host
+    from pageforge.operators.crawl import guess_next_url as guess
+
+    t = Tables(spark, tables_dir)
+    hosts = t.crawl_sources.select(F.lower("host").alias("_host"), "kind").distinct()
+    urls = t.crawl_pages.select("url").distinct().withColumn("_host", url_host("url"))
+    return urls.join(hosts, "_host").select("url", "kind", guess("url", "kind").alias("guess"))
+
+
+def pagination_walk(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Visited pages of every pages-delivered source's listing chain."""
+    run = _crawl(spark, tables_dir, user_agent)
+    return run.listing_walk.select("source", "page_no", "url", "page_id", "ok")
+
+
+def page_limit(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT, n: int = 2) -> DataFrame:
+    """Listing walks capped at ``n`` pages, with whether each source hit the cap."""
+    run = _crawl(spark, tables_dir, user_agent, page_cap=n)
+    w = run.listing_walk
+    capped = w.groupBy("source").agg(F.bool_or(F.coalesce(F.col("capped"), F.lit(False))).alias("capped"))
+    return w.select("source", "page_no", "url", "page_id", "ok").join(capped, "source")
+
+
+def category_map(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Product URL to category, from every books source's sidebar category chains."""
+    return _crawl(spark, tables_dir, user_agent).category_map.select("source", "product_url", "category")
+
+
+def enrich_category(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Listing book rows with the category their product URL maps to."""
+    run = _crawl(spark, tables_dir, user_agent)
+    cm = run.category_map.withColumnRenamed("product_url", "source_url")
+    rows = run.listing_books.select("source", "page_id", "pos", "source_url")
+    return rows.join(cm, ["source", "source_url"], "left").select(
+        "page_id", "pos", "source_url", F.col("category").alias("category_raw")
+    )
+
+
+def enrich_description(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Listing book rows of detail-wanting sources with their detail page description."""
+    run = _crawl(spark, tables_dir, user_agent)
+    wanting = run.sources.where(F.col("fetch_details")).select("source")
+    rows = run.listing_books.join(wanting, "source", "left_semi").select("source", "page_id", "pos", "source_url")
+    det = run.detail_lookup.select("source", "source_url", "description_raw", "detail_failed")
+    joined = rows.join(det, ["source", "source_url"], "left")
+    return joined.select(
+        "page_id",
+        "pos",
+        "source_url",
+        "description_raw",
+        F.coalesce(F.col("detail_failed"), F.col("source_url").isNull()).alias("detail_failed"),
+    )
+
+
+def scrape_books(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Raw book rows of every pages-delivered books source."""
+    run = _crawl(spark, tables_dir, user_agent)
+    return run.scraped_books.drop("page_id")
+
+
+def scrape_quotes(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Raw quote rows of every pages-delivered quotes source."""
+    run = _crawl(spark, tables_dir, user_agent)
+    return run.scraped_quotes.drop("page_id")
+
+
+def failed_urls(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Visited URLs that could not be used, per source, with why."""
+    return _crawl(spark, tables_dir, user_agent).failed_urls
+
+
+def crawl_health(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Failed pages, parse errors and completeness per pages-delivered source."""
+    return _crawl(spark, tables_dir, user_agent).health
+
+
+def host_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch counts and time range per host and HTTP status."""
+    from pageforge.functions.urls import url_host
+
+    p = Tables(spark, tables_dir).crawl_pages
+    keyed = p.select(
+        url_host("url").alias("host"),
+        F.coalesce(F.col("status"), F.lit(200)).cast("int").alias("status"),
+        "url",
+        "html",
+        "fetched_at",
+    )
+    return keyed.groupBy("host", "status").agg(
+        F.count(F.lit(1)).cast("long").alias("fetches"),
+        F.count_distinct("url").cast("long").alias("urls"),
+        F.count_if(F.col("html").isNull()).cast("long").alias("empty_bodies"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
+
+
+# --- the whole run ------------------------------------------------------------------
+
+
+def consolidated(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, user_agent=AGENT_DEFAULT):
+    """(CrawlRun, annotated rows of scraped and delivered raw rows)."""
+    from pageforge.plans.consolidate import annotated_all
+
+    run = _crawl(spark, tables_dir, user_agent)
+    return run, annotated_all(run, run_ts)
+
+
+def consolidate(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """The consolidated record table over every source."""
+    _run, annotated = consolidated(spark, tables_dir, run_ts, user_agent)
+    return R.kept(annotated).select("fingerprint", *RECORD_COLUMNS)
+
+
+def state_commit(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """The fingerprint state a commit of this run leaves for the next run to read."""
+    from pageforge.plans.consolidate import next_state
+
+    run, annotated = consolidated(spark, tables_dir, run_ts, user_agent)
+    kept = R.kept(annotated).select("source", "fingerprint")
+    return next_state(run, kept, state_scan(spark, tables_dir))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Per-source comparison with the last committed state and the history table."""
+    t = Tables(spark, tables_dir)
+    kept = _kept(spark, tables_dir, run_ts)
+    return inc.per_source_diff(kept, state_scan(spark, tables_dir), t.record_history)
