@@ -541,3 +541,64 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFA
     t = Tables(spark, tables_dir)
     kept = _kept(spark, tables_dir, run_ts)
     return inc.per_source_diff(kept, state_scan(spark, tables_dir), t.record_history)
+
+
+# --- streaming jobs over the store, run once to completion ---------------------------
+
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs inside the shared checkpoint folder."""
+    import uuid
+
+    from pageforge.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def resumable_ingest(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Valid records of streamed listing pages (a fresh stream over the whole store)."""
+    from pageforge.streaming import ingest as S
+
+    t = Tables(spark, tables_dir)
+    out = _scratch(spark, "ingest")
+    S.resumable_ingest(spark, tables_dir, t.crawl_sources, out, f"{out}/_checkpoint", run_ts)
+    if not S._exists(spark, f"{out}/records"):
+        from pyspark.sql import types as T
+
+        from pageforge.schema import RECORD_TYPES
+
+        schema = T.StructType(
+            [T.StructField("page_id", T.LongType()), T.StructField("pos", T.IntegerType())]
+            + [T.StructField(c, RECORD_TYPES[c]) for c in RECORD_COLUMNS]
+        )
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out}/records").select("page_id", "pos", *RECORD_COLUMNS)
+
+
+def resumed_dedup(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Keep-first records of streamed listing pages across restarts."""
+    from pageforge.streaming import ingest as S
+
+    t = Tables(spark, tables_dir)
+    out = _scratch(spark, "dedup")
+    S.resumed_dedup(spark, tables_dir, t.crawl_sources, out, f"{out}/_checkpoint", run_ts)
+    return spark.read.parquet(f"{out}/dedup").select("fingerprint", "page_id", "pos", *RECORD_COLUMNS)
+
+
+def streaming_source_funnel(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """The per-source funnel maintained over streamed raw rows."""
+    from pageforge.streaming import ingest as S
+
+    t = Tables(spark, tables_dir)
+    out = _scratch(spark, "funnel")
+    return S.streaming_source_funnel(spark, tables_dir, t.crawl_sources, out, f"{out}/_checkpoint", run_ts)
+
+
+def streaming_new_records(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """New kept records emitted from streamed raw rows."""
+    from pageforge.streaming import ingest as S
+
+    t = Tables(spark, tables_dir)
+    out = _scratch(spark, "newrec")
+    S.streaming_new_records(spark, tables_dir, t.crawl_sources, state_scan(spark, tables_dir), out, f"{out}/_checkpoint", run_ts)
+    return spark.read.parquet(f"{out}/emitted").select("fingerprint", *RECORD_COLUMNS)

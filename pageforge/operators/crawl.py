@@ -4,13 +4,15 @@ it is usable, how listing chains are walked, and what a walk failed on.
 Pagination is sequential per chain but independent across chains, so all
 chains of all sources advance together, one page per round, over a narrow
 transition table (URL -> outcome, page id, next link).  HTML is never
-touched by the walk.  Each round is checkpointed to the shared checkpoint
-folder, which keeps plans short and lets a lost executor recompute only the
-last round.
+touched by the walk.  Each round is written as a small table in the shared
+checkpoint folder and read back, which keeps every round's plan short and
+bounds what a lost executor has to recompute to one round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,17 +122,18 @@ WALK_STATE = T.StructType(
 )
 
 
-def url_universe(starts: DataFrame, next_links: DataFrame, crawl_pages: DataFrame, kinds=("books", "quotes")) -> DataFrame:
-    """(url, kind) of every URL a walk can reach: stored URLs, chain starts,
-    next-link targets, and the guesses up to three failures past any of them.
+def url_universe(starts: DataFrame, next_links: DataFrame, kinds=("books", "quotes")) -> DataFrame:
+    """(url, kind) of every URL a chain walk can visit: chain starts, next-link
+    targets, and the guesses up to three failures past any of them.
 
-    The guess chain is built with one higher-order ``aggregate`` per URL, so
-    the guess expression appears once in the plan however deep the chain.
+    Product and other pages outside chains are not part of it.  The guess
+    chain is built with one higher-order ``aggregate`` per URL, so the guess
+    expression appears once in the plan however deep the chain.
     """
-    stored = crawl_pages.select("url").unionByName(next_links.select(F.col("target").alias("url")))
     base = starts.select("url", "kind")
+    targets = next_links.select(F.col("target").alias("url"))
     for kind in kinds:
-        base = base.unionByName(stored.select("url", F.lit(kind).alias("kind")))
+        base = base.unionByName(targets.select("url", F.lit(kind).alias("kind")))
     base = base.where(F.col("url").isNotNull()).distinct()
     chain = F.aggregate(
         F.sequence(F.lit(1), F.lit(MAX_FAILURES)),
@@ -156,63 +159,171 @@ def transitions(universe: DataFrame, lookup: DataFrame, next_links: DataFrame) -
     )
 
 
-def walk_chains(starts: DataFrame, trans: DataFrame, max_rounds: int = 100000) -> DataFrame:
+VISIT = "struct<url:string,page_id:bigint,status:int,outcome:string>"
+KEY = ["url", "kind", "streak", "guessing"]
+
+
+def _states(trans: DataFrame) -> DataFrame:
+    """One row per walk state (url, kind, streak, guessing) with its visit and successor.
+
+    Listing chains guess past failures (streak 0..2); category chains do not
+    (streak stays 0).  The successor of an ok page is its next link with the
+    streak reset; of a failed page, the guess with the streak counted, until
+    three failures in a row or when the chain does not guess.
+    """
+    modes = F.array(
+        *[F.struct(F.lit(st).alias("streak"), F.lit(g).alias("guessing")) for st, g in
+          ((0, True), (1, True), (2, True), (0, False))]
+    )
+    st = trans.select("*", F.explode(modes).alias("_m")).select(
+        "url", "kind", F.col("_m.streak").alias("streak"), F.col("_m.guessing").alias("guessing"),
+        "page_id", "status", "outcome", "next_url", "guess",
+    )
+    ok = F.col("outcome") == "ok"
+    failures = F.col("streak") + 1
+    t_url = F.when(ok, F.col("next_url")).when(F.col("guessing") & (failures < MAX_FAILURES), F.col("guess"))
+    t_streak = F.when(ok, F.lit(0)).otherwise(failures)
+    visit = F.struct("url", "page_id", "status", "outcome")
+    return st.select(
+        *KEY,
+        F.array(visit).alias("visits"),
+        t_url.alias("t_url"),
+        F.col("kind").alias("t_kind"),
+        t_streak.alias("t_streak"),
+        F.col("guessing").alias("t_guessing"),
+    )
+
+
+def hop_table(trans: DataFrame, hops: int = 8, folder: str | None = None) -> DataFrame:
+    """Per walk state, its next ``hops`` visits and the state after them.
+
+    Built by doubling (log2(hops) self-joins): the path of 2h steps is the
+    path of h steps followed by the h-step path of its tail.  Each level is
+    written to ``folder`` (when given) so the next self-join reads it once
+    instead of re-deriving both sides.
+    """
+    spark = trans.sparkSession
+
+    def settle(df, level):
+        if folder is None:
+            return df
+        path = f"{folder}/level={level}"
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+
+    table = settle(_states(trans), 1)
+    length = 1
+    while length < hops:
+        b = table.select(
+            *[F.col(c).alias("b_" + c) for c in KEY],
+            F.col("visits").alias("b_visits"),
+            *[F.col(c).alias("b_" + c) for c in ("t_url", "t_kind", "t_streak", "t_guessing")],
+        )
+        cond = [F.col("t_" + c) == F.col("b_" + c) for c in KEY]
+        joined = table.join(b, cond, "left")
+        has_tail = F.col("t_url").isNotNull()
+        table = joined.select(
+            *KEY,
+            F.when(has_tail, F.concat("visits", F.coalesce("b_visits", F.array().cast(f"array<{VISIT}>"))))
+            .otherwise(F.col("visits")).alias("visits"),
+            *[F.when(has_tail, F.col("b_t_" + c)).alias("t_" + c) for c in ("url", "kind", "streak", "guessing")],
+        )
+        length *= 2
+        table = settle(table, length)
+    return table
+
+
+def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8, max_rounds: int = 1_000_000) -> DataFrame:
     """Walk every chain in ``starts`` to its end; one row per visited page.
 
     ``starts`` columns: source, kind, chain, link_pos, anchor, guessing (bool),
-    cap (int or null), url.  Rules per step: stop past the cap or on a URL
-    this chain already visited; a failed page counts a failure and, when
-    guessing, moves to the guessed successor until three failures in a row;
-    a good page resets the count and follows its next link, or ends the chain.
+    cap (int or null), url.  Rules: stop past the cap or on a URL this chain
+    already visited; a failed page counts a failure and, when guessing,
+    moves to the guessed successor until three failures in a row; a good
+    page resets the count and follows its next link, or ends the chain.
+
+    Each round advances every chain by up to ``hops`` pages using the hop
+    table, checking cap and cycle on the whole stretch with array
+    expressions.  Rounds are written to the shared checkpoint folder and
+    read back, so plans stay short and a lost executor costs one round.
 
     Output: the start columns plus page_no, url, page_id, status, outcome, ok
-    and ``capped`` (on the last row of a chain stopped by its cap).
+    and ``capped`` (true on the last row of a chain stopped by its cap).
     """
-    checkpoint_dir(starts.sparkSession)
+    spark = starts.sparkSession
+    base = f"{checkpoint_dir(spark).rstrip('/')}/walk-{uuid.uuid4().hex}"
+    table = hop_table(trans, hops, folder=f"{base}/hops")
+    carry = ["source", "kind", "chain", "link_pos", "anchor", "guessing", "cap"]
     frontier = starts.select(
-        "source", "kind", "chain", "link_pos", "anchor", "guessing", "cap",
-        F.lit(1).alias("page_no"), "url", F.lit(0).alias("streak"),
+        *carry, F.lit(1).alias("page_no"), "url", F.lit(0).alias("streak"),
         F.array().cast("array<string>").alias("visited"),
-    )
-    frontier = frontier.where(F.col("cap").isNull() | (F.col("cap") >= 1)).checkpoint()
-    rounds = []
-    t = trans.select("url", "kind", "page_id", "status", "outcome", "next_url", "guess")
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
-        step = frontier.join(t, ["url", "kind"], "left")
-        ok = F.col("outcome") == "ok"
-        streak = F.when(ok, F.lit(0)).otherwise(F.col("streak") + 1)
-        nxt = F.when(ok, F.col("next_url")).when(
-            F.col("guessing") & (streak < MAX_FAILURES), F.col("guess")
+    ).where(F.col("cap").isNull() | (F.col("cap") >= 1))
+    rounds = 0
+    while rounds < max_rounds and not frontier.isEmpty():
+        rounds += 1
+        step = frontier.join(table, KEY, "left")
+        visits = F.coalesce(
+            F.col("visits"),
+            F.array(F.struct(F.col("url"), F.lit(None).cast("bigint").alias("page_id"),
+                             F.lit(None).cast("int").alias("status"), F.lit("missing").alias("outcome"))),
         )
-        visited = F.array_append(F.col("visited"), F.col("url"))
-        step = step.select(
-            "source", "kind", "chain", "link_pos", "anchor", "guessing", "cap", "page_no", "url",
-            "page_id", "status", F.coalesce(F.col("outcome"), F.lit("missing")).alias("outcome"),
-            streak.alias("streak"), visited.alias("visited"), nxt.alias("_next"),
+        step = step.select(*carry, "page_no", "visited", visits.alias("visits"),
+                           "t_url", "t_streak")
+        urls = F.transform("visits", lambda v: v["url"])
+        cand = F.when(F.col("t_url").isNotNull(), F.concat(urls, F.array(F.col("t_url")))).otherwise(urls)
+        step = step.withColumn("_cand", cand)
+        bad = F.transform(
+            "_cand",
+            lambda u, i: (F.col("cap").isNotNull() & (F.col("page_no") + i > F.col("cap")))
+            | F.array_contains(F.col("visited"), u)
+            | (F.array_position(F.slice(F.col("_cand"), 1, i), u) > 0),
         )
-        over_cap = F.col("cap").isNotNull() & (F.col("page_no") + 1 > F.col("cap"))
-        seen = F.array_contains(F.col("visited"), F.col("_next"))
-        step = step.withColumn("capped", F.col("_next").isNotNull() & over_cap)
-        step = step.withColumn("_continue", F.col("_next").isNotNull() & ~seen & ~over_cap).checkpoint()
-        rounds.append(step.drop("visited"))
-        frontier = step.where("_continue").select(
-            "source", "kind", "chain", "link_pos", "anchor", "guessing", "cap",
-            (F.col("page_no") + 1).alias("page_no"), F.col("_next").alias("url"), "streak", "visited",
+        step = step.withColumn("_k", (F.array_position(bad, F.lit(True)) - 1).cast("int"))
+        m = F.size("visits")
+        n_visit = F.when(F.col("_k") < 0, m).otherwise(F.least(F.col("_k"), m))
+        capped_stop = (F.col("_k") >= 0) & (F.col("cap").isNotNull()) & (F.col("page_no") + F.col("_k") > F.col("cap"))
+        step = step.select(
+            *carry, "page_no", "visited", "visits", "t_url", "t_streak",
+            n_visit.cast("int").alias("_n"), capped_stop.alias("_capped"),
+            ((F.col("_k") < 0) & F.col("t_url").isNotNull()).alias("_continue"),
         )
-    if not rounds:
-        empty = starts.sparkSession.createDataFrame([], WALK_STATE)
-        return empty.select(
-            "source", "kind", "chain", "link_pos", "anchor", "guessing", "cap", "page_no", "url",
-            F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("status"),
-            F.lit(None).cast("string").alias("outcome"), F.lit(None).cast("boolean").alias("ok"),
-            F.lit(None).cast("boolean").alias("capped"),
+        path = f"{base}/round={rounds}"
+        step.write.mode("error").parquet(path)
+        done = spark.read.parquet(path)
+        frontier = done.where("_continue").select(
+            *carry,
+            (F.col("page_no") + F.col("_n")).cast("int").alias("page_no"),
+            F.col("t_url").alias("url"),
+            F.col("t_streak").alias("streak"),
+            F.concat("visited", F.transform("visits", lambda v: v["url"])).alias("visited"),
         )
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "source", "kind", "chain", "link_pos", "anchor", "guessing", "cap", "page_no", "url",
-        "page_id", "status", "outcome", (F.col("outcome") == "ok").alias("ok"), "capped",
+    cols = ["source", "kind", "chain", "link_pos", "anchor", "guessing", "cap", "page_no", "url",
+            "page_id", "status", "outcome", "ok", "capped"]
+    if rounds == 0:
+        return spark.createDataFrame([], WALK_OUT)
+    done = spark.read.parquet(f"{base}/round=*")
+    rows = done.select(*carry, "page_no", "_n", "_capped", F.posexplode("visits").alias("_i", "_v")).where(
+        F.col("_i") < F.col("_n")
     )
+    return rows.select(
+        *carry,
+        (F.col("page_no") + F.col("_i")).cast("int").alias("page_no"),
+        F.col("_v.url").alias("url"),
+        F.col("_v.page_id").alias("page_id"),
+        F.col("_v.status").alias("status"),
+        F.col("_v.outcome").alias("outcome"),
+        (F.col("_v.outcome") == "ok").alias("ok"),
+        (F.col("_capped") & (F.col("_i") == F.col("_n") - 1)).alias("capped"),
+    ).select(*cols)
+
+
+WALK_OUT = T.StructType(
+    [f for f in WALK_STATE.fields if f.name not in ("streak", "visited")]
+    + [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("capped", T.BooleanType()),
+    ]
+)

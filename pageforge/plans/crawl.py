@@ -68,21 +68,31 @@ class CrawlRun:
         )
 
     @cached_property
-    def universe(self) -> DataFrame:
-        products = items_of(self.items, "book").select(F.col("source_url").alias("url"), F.lit("books").alias("kind"))
+    def chain_starts(self) -> DataFrame:
+        """(url, kind) where chains start: seeds and every sidebar category target."""
         cats = items_of(self.items, "category").select(F.col("target").alias("url"), F.lit("books").alias("kind"))
-        starts = self.listing_starts.select("url", "kind").unionByName(products).unionByName(cats)
-        return C.url_universe(starts, self.next_links, self.t.crawl_pages)
+        return self.listing_starts.select("url", "kind").unionByName(cats)
+
+    @cached_property
+    def universe(self) -> DataFrame:
+        """Every URL a chain walk can visit, by kind."""
+        return C.url_universe(self.chain_starts, self.next_links).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def lookup(self) -> DataFrame:
-        """page_lookup over every URL any walk or enrichment can visit."""
-        lk = C.page_lookup(self.universe.select("url"), self.t.crawl_pages, self.t.robots_files, self.user_agent)
+        """page_lookup over stored URLs, walkable URLs and product URLs."""
+        products = items_of(self.items, "book").select(F.col("source_url").alias("url"))
+        wanted = (
+            self.t.crawl_pages.select("url")
+            .unionByName(self.universe.select("url"))
+            .unionByName(products)
+        )
+        lk = C.page_lookup(wanted, self.t.crawl_pages, self.t.robots_files, self.user_agent)
         return lk.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return C.transitions(self.universe, self.lookup, self.next_links).persist(StorageLevel.MEMORY_AND_DISK)
+        return C.transitions(self.universe, self.lookup, self.next_links)
 
     # --- walks ----------------------------------------------------------------
 
