@@ -602,3 +602,8 @@ def streaming_new_records(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DE
     out = _scratch(spark, "newrec")
     S.streaming_new_records(spark, tables_dir, t.crawl_sources, state_scan(spark, tables_dir), out, f"{out}/_checkpoint", run_ts)
     return spark.read.parquet(f"{out}/emitted").select("fingerprint", *RECORD_COLUMNS)
+
+
+def orphan_pages(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Good stored pages that no link walk from the seeds reaches."""
+    return _crawl(spark, tables_dir, user_agent).orphan_pages

@@ -327,3 +327,34 @@ WALK_OUT = T.StructType(
         T.StructField("capped", T.BooleanType()),
     ]
 )
+
+
+def reachable_urls(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+    """Every URL reachable from ``seeds`` (url) over ``edges`` (src, dst).
+
+    Breadth-first: each round joins only the newly reached URLs with the
+    edge table and keeps what was not reached before.  Rounds are written to
+    the shared checkpoint folder, so each round's plan is a scan and the
+    reached set is one partitioned table.
+    """
+    spark = seeds.sparkSession
+    base = f"{checkpoint_dir(spark).rstrip('/')}/reach-{uuid.uuid4().hex}"
+    first = seeds.select("url").where(F.col("url").isNotNull()).distinct()
+    first.write.mode("error").parquet(f"{base}/round=0")
+    frontier = spark.read.parquet(f"{base}/round=0")
+    rounds = 0
+    while rounds < max_rounds:
+        rounds += 1
+        reached = spark.read.parquet(base).select("url")
+        new = (
+            frontier.join(edges, frontier["url"] == edges["src"])
+            .select(F.col("dst").alias("url"))
+            .distinct()
+            .join(reached, "url", "left_anti")
+        )
+        path = f"{base}/round={rounds}"
+        new.write.mode("error").parquet(path)
+        frontier = spark.read.parquet(path)
+        if frontier.isEmpty():
+            break
+    return spark.read.parquet(base).select("url")

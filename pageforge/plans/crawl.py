@@ -243,3 +243,33 @@ class CrawlRun:
             pe.alias("parse_errors"),
             ((fp == 0) & (pe == 0) & F.col("_cap").isNull()).alias("complete"),
         )
+
+    # --- reachability -------------------------------------------------------------
+
+    @cached_property
+    def orphan_pages(self) -> DataFrame:
+        """(host, url) of good stored pages on pages-delivered hosts that no walk
+        from the seeds reaches over next, category and product links."""
+        from pageforge.functions.urls import url_host
+
+        good = self.lookup.where(F.col("outcome") == "ok").select("url", "page_id")
+        links = (
+            items_of(self.items, "next").select("page_id", F.col("target").alias("dst"))
+            .unionByName(items_of(self.items, "category").select("page_id", F.col("target").alias("dst")))
+            .unionByName(items_of(self.items, "book").select("page_id", F.col("source_url").alias("dst")))
+        )
+        edges = (
+            good.join(links, "page_id")
+            .select(F.col("url").alias("src"), "dst")
+            .where(F.col("dst").isNotNull() & (url_host("src") == url_host("dst")))
+            .distinct()
+        )
+        reached = C.reachable_urls(self.sources.select(F.col("seed_url").alias("url")), edges)
+        hosts = self.sources.select(F.lower("host").alias("host")).distinct()
+        stored_good = (
+            self.t.crawl_pages.select("url").distinct()
+            .join(good.select("url"), "url", "left_semi")
+            .withColumn("host", url_host("url"))
+            .join(hosts, "host", "left_semi")
+        )
+        return stored_good.join(reached, "url", "left_anti").select("host", "url")
