@@ -463,7 +463,7 @@ def enrich_description(spark: SparkSession, tables_dir: str, user_agent=AGENT_DE
         "pos",
         "source_url",
         "description_raw",
-        F.coalesce(F.col("detail_failed"), F.col("source_url").isNull()).alias("detail_failed"),
+        F.coalesce(F.col("detail_failed"), F.lit(False)).alias("detail_failed"),
     )
 
 

@@ -66,13 +66,12 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
     agents = ev.where(F.col("event") == "agent").select("host", "group_no", F.col("value").alias("agent"))
     rules = ev.where((F.col("event") == "rule") & in_group)
     rw = Window.partitionBy("host", "group_no").orderBy("line_no")
-    path = _unquote(F.col("value"))
     rules = rules.select(
         "host",
         "group_no",
         F.row_number().over(rw).cast("int").alias("rule_no"),
-        ((F.col("key") == "allow") | (path == "")).alias("allow"),
-        path.alias("path"),
+        ((F.col("key") == "allow") | (F.col("value") == "")).alias("allow"),
+        F.col("value").alias("path"),
     )
     return agents.join(rules, ["host", "group_no"]).select(
         "host", "group_no", "agent", "rule_no", "allow", "path"
@@ -116,8 +115,9 @@ def robots_filter(urls: DataFrame, robots_files: DataFrame, user_agent: str) ->
     u = urls.select("url").distinct().withColumn("host", url_host("url"))
     u = u.withColumn("_target", _unquote(url_path_and_query("url")))
     rules = applicable_rules(robots_rules(robots_files), user_agent)
+    rules = rules.withColumn("_prefix", _unquote(F.col("path")))
     matched = u.join(rules, "host", "inner").where(
-        (F.col("path") == "*") | F.col("_target").startswith(F.col("path"))
+        (F.col("path") == "*") | F.col("_target").startswith(F.col("_prefix"))
     )
     decision = matched.groupBy("url").agg(F.min_by("allow", "rule_no").alias("_allow"))
     out = u.join(decision, "url", "left")
