@@ -19,6 +19,8 @@ from pageforge.functions.text import clean_text
 
 # scheme ":" "//" authority rest  (authority ends at the first / ? or #)
 _ABSOLUTE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)(.*)$"
+# An authority with brackets must hold an IPv6 or IPvFuture literal: [::1], [v1.x], then an optional port.
+_BRACKETED = r"^([^@\[\]]*@)?\[(v[0-9A-Fa-f]+\..+|[0-9A-Fa-f]*:[0-9A-Fa-f:.]*(%[^\]]+)?)\](:[0-9]*)?$"
 
 
 def _col(c) -> Column:
@@ -50,9 +52,8 @@ def normalize_url(c) -> Column:
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
         F.when(has_fragment & (fragment != ""), F.concat(F.lit("#"), fragment)).otherwise(F.lit("")),
     )
-    opens = F.locate("[", authority) > 0
-    closes = F.locate("]", authority) > 0
-    ok = scheme.isin("http", "https") & (authority != "") & (opens == closes)
+    has_bracket = (F.locate("[", authority) > 0) | (F.locate("]", authority) > 0)
+    ok = scheme.isin("http", "https") & (authority != "") & (~has_bracket | authority.rlike(_BRACKETED))
     return F.when(u.rlike(_ABSOLUTE) & ok, rebuilt)
 
 

@@ -34,6 +34,17 @@ POS = ["seed_url", "page_no", "pos"]
 # --- column cleaners over raw rows ------------------------------------------
 
 
+# Reference SQL (DuckDB) for clean_text: whitespace-cleaned book text columns.
+CLEANED_BOOK_TEXT_SQL = r"""
+SELECT seed_url, page_no, pos,
+       nullif(trim(regexp_replace(title, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g'), ' '), '') AS title,
+       nullif(trim(regexp_replace(category_raw, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g'), ' '), '') AS category,
+       nullif(trim(regexp_replace(availability_raw, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g'), ' '), '') AS availability,
+       nullif(trim(regexp_replace(description_raw, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g'), ' '), '') AS description
+FROM raw_books
+"""
+
+
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace-cleaned text columns of raw book rows."""
     b = Tables(spark, tables_dir).raw_books
@@ -52,18 +63,47 @@ def strip_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.select(*POS, tx.strip_quotes("quote_raw").alias("text"))
 
 
+# Reference SQL (DuckDB) for clean_price: first unsigned decimal, half-even to cents.
+PARSED_PRICE_SQL = r"""
+SELECT seed_url, page_no, pos,
+       CAST(round_even(TRY_CAST(nullif(regexp_extract(replace(price_raw, ',', ''), '([0-9]+(\.[0-9]+)?)', 1), '')
+                                AS DECIMAL(38, 18)), 2) AS DOUBLE) AS price
+FROM raw_books
+"""
+
+
 def clean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed book prices."""
     b = Tables(spark, tables_dir).raw_books
     return b.select(*POS, tx.clean_price("price_raw").alias("price"))
 
 
+# Reference SQL (DuckDB) for clean_rating: the first letter run that names 1..5.
+RATING_WORD_SQL = r"""
+SELECT seed_url, page_no, pos,
+       CAST(list_position(['one', 'two', 'three', 'four', 'five'],
+            list_filter(regexp_extract_all(lower(rating_raw), '[a-z]+'),
+                        lambda x: x IN ('one', 'two', 'three', 'four', 'five'))[1]) AS INTEGER) AS rating
+FROM raw_books
+"""
+
+
 def clean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed book ratings 1..5."""
     b = Tables(spark, tables_dir).raw_books
     return b.select(*POS, tx.clean_rating("rating_raw").alias("rating"))
 
 
+# Reference SQL (DuckDB) for clean_tags: cleaned, lower-cased, distinct, sorted, joined.
+NORMALISED_TAGS_SQL = r"""
+SELECT seed_url, page_no, pos,
+       nullif(array_to_string(list_sort(list_distinct(list_filter(
+           list_transform(tags_raw, lambda x: lower(nullif(trim(regexp_replace(x, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g'), ' '), ''))),
+           lambda x: x IS NOT NULL))), ';'), '') AS tags
+FROM raw_quotes
+"""
+
+
 def clean_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised quote tag strings."""
     q = Tables(spark, tables_dir).raw_quotes
@@ -284,6 +324,19 @@ def approx_top_tags(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT)
 # --- comparison with earlier runs -------------------------------------------
 
 
+# Reference SQL (DuckDB) for state_scan: fingerprints of each source's newest committed run.
+NEWEST_COMMITTED_STATE_SQL = r"""
+WITH committed AS (SELECT * FROM fingerprint_state WHERE committed),
+newest AS (
+    SELECT source, run_id FROM (
+        SELECT source, run_id,
+               row_number() OVER (PARTITION BY source ORDER BY saved_at DESC, run_id DESC) AS rn
+        FROM committed) WHERE rn = 1)
+SELECT DISTINCT c.source, c.fingerprint, c.run_id
+FROM committed c JOIN newest n ON c.source = n.source AND c.run_id = n.run_id
+"""
+
+
 def state_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each source's newest committed run."""
     return inc.state_scan(Tables(spark, tables_dir).fingerprint_state)
@@ -489,6 +542,18 @@ def crawl_health(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT)
     return _crawl(spark, tables_dir, user_agent).health
 
 
+# Reference SQL (DuckDB) for host_fetch_status: fetch counts per host and status.
+FETCHES_BY_HOST_STATUS_SQL = r"""
+SELECT nullif(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1)), '') AS host,
+       CAST(coalesce(status, 200) AS INTEGER) AS status,
+       count(*) AS fetches, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE html IS NULL) AS empty_bodies,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM crawl_pages
+GROUP BY ALL
+"""
+
+
 def host_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch counts and time range per host and HTTP status."""
     from pageforge.functions.urls import url_host

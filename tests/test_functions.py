@@ -115,7 +115,7 @@ def test_text_cleaners_match_python_models(spark, values):
 URLS = st.builds(
     lambda scheme, host, path, q, f: f"{scheme}{host}{path}{q}{f}",
     st.sampled_from(["http://", "HTTPS://", "ftp://", "", "https:/", "http://["]),
-    st.sampled_from(["a.example", "B.example:80", "", "h_x.example"]),
+    st.sampled_from(["a.example", "B.example:80", "", "h_x.example", "[::1]", "[::1]:8080", "[bad]", "u@[::1]"]),
     st.sampled_from(["", "/", "/p/q", "/x;", "/a;b/c"]),
     st.sampled_from(["", "?", "?a=1", "?#"]),
     st.sampled_from(["", "#", "#f", "#a?b"]),
