@@ -329,16 +329,49 @@ WALK_OUT = T.StructType(
 )
 
 
-def reachable_urls(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+def next_hops(next_edges: DataFrame, hops: int = 8, folder: str | None = None) -> DataFrame:
+    """(src, path): the next ``hops`` URLs along next links from every page.
+
+    Next links give each page at most one successor, so the paths are built
+    by doubling: the 2h-path is the h-path followed by the h-path of its last
+    URL.  Levels are written to ``folder`` when given.
+    """
+    spark = next_edges.sparkSession
+    table = next_edges.select("src", F.array("dst").alias("path"))
+    length = 1
+    while length < hops:
+        b = table.select(F.col("src").alias("b_src"), F.col("path").alias("b_path"))
+        joined = table.join(b, F.element_at("path", -1) == F.col("b_src"), "left")
+        full = F.size("path") == length
+        table = joined.select(
+            "src",
+            F.when(full & F.col("b_path").isNotNull(), F.concat("path", "b_path")).otherwise(F.col("path")).alias("path"),
+        )
+        length *= 2
+        if folder is not None:
+            path = f"{folder}/level={length}"
+            table.write.mode("error").parquet(path)
+            table = spark.read.parquet(path)
+    return table
+
+
+def reachable_urls(seeds: DataFrame, edges: DataFrame, next_edges: DataFrame | None = None,
+                   hops: int = 8, max_rounds: int = 1_000_000) -> DataFrame:
     """Every URL reachable from ``seeds`` (url) over ``edges`` (src, dst).
 
     Breadth-first: each round joins only the newly reached URLs with the
-    edge table and keeps what was not reached before.  Rounds are written to
-    the shared checkpoint folder, so each round's plan is a scan and the
-    reached set is one partitioned table.
+    edge table and keeps what was not reached before.  When ``next_edges``
+    (a subset of ``edges`` with at most one successor per page) is given,
+    each round also follows up to ``hops`` next links at once, so listing
+    chains cost one round per ``hops`` pages instead of one per page.
+    Rounds are written to the shared checkpoint folder, so each round's plan
+    is a scan and the reached set is one partitioned table.
     """
     spark = seeds.sparkSession
     base = f"{checkpoint_dir(spark).rstrip('/')}/reach-{uuid.uuid4().hex}"
+    jumps = None
+    if next_edges is not None:
+        jumps = next_hops(next_edges.select("src", "dst").distinct(), hops, folder=f"{base}_hops")
     first = seeds.select("url").where(F.col("url").isNotNull()).distinct()
     first.write.mode("error").parquet(f"{base}/round=0")
     frontier = spark.read.parquet(f"{base}/round=0")
@@ -346,12 +379,11 @@ def reachable_urls(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000_0
     while rounds < max_rounds:
         rounds += 1
         reached = spark.read.parquet(base).select("url")
-        new = (
-            frontier.join(edges, frontier["url"] == edges["src"])
-            .select(F.col("dst").alias("url"))
-            .distinct()
-            .join(reached, "url", "left_anti")
-        )
+        targets = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url"))
+        if jumps is not None:
+            jumped = frontier.join(jumps, frontier["url"] == jumps["src"]).select(F.explode("path").alias("url"))
+            targets = targets.unionByName(jumped)
+        new = targets.where(F.col("url").isNotNull()).distinct().join(reached, "url", "left_anti")
         path = f"{base}/round={rounds}"
         new.write.mode("error").parquet(path)
         frontier = spark.read.parquet(path)

@@ -264,7 +264,12 @@ class CrawlRun:
             .where(F.col("dst").isNotNull() & (url_host("src") == url_host("dst")))
             .distinct()
         )
-        reached = C.reachable_urls(self.sources.select(F.col("seed_url").alias("url")), edges)
+        next_edges = (
+            good.join(items_of(self.items, "next").select("page_id", F.col("target").alias("dst")), "page_id")
+            .select(F.col("url").alias("src"), "dst")
+            .where(F.col("dst").isNotNull() & (url_host("src") == url_host("dst")))
+        )
+        reached = C.reachable_urls(self.sources.select(F.col("seed_url").alias("url")), edges, next_edges)
         hosts = self.sources.select(F.lower("host").alias("host")).distinct()
         stored_good = (
             self.t.crawl_pages.select("url").distinct()
