@@ -14,6 +14,7 @@ offset of earlier partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,8 +60,14 @@ def occurrence_rank(df: DataFrame, key: str = "fingerprint", order=ORD_COLUMNS)
     """
     order = list(order)
     sort_cols = [key] + order
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_cols]).withColumn(
-        "_part", F.spark_partition_id()
+    # Persisted so both uses below read one range exchange: its bounds are
+    # sampled once, and a lost cached block is recomputed from the same
+    # shuffle dependency, so partition ids never disagree between the local
+    # ranks and the offsets.
+    ranged = (
+        df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_cols])
+        .withColumn("_part", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     local_w = Window.partitionBy(key, "_part").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn("_local", F.row_number().over(local_w))

@@ -132,3 +132,19 @@ def test_kept_records_match_plain_python(spark, data_root, folder):
             "description", "availability", "author_url"]
     got = sorted(tuple(r) for r in jobs.dedup_keep_first(spark, path).select(*cols).collect())
     assert got == expected_kept(path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duplicate_audit_law(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(data_root, folder)
+    valid = jobs.validate_job(spark, path).where(F.size("reasons") == 0).count()
+    kept = jobs.dedup_keep_first(spark, path).count()
+    audit = jobs.duplicate_audit(spark, path)
+    assert audit.count() + kept == valid
+    per_fp = audit.groupBy("fingerprint").agg(F.min("occurrence").alias("lo"), F.max("occurrence").alias("hi"),
+                                               F.count(F.lit(1)).alias("n"))
+    assert per_fp.where("lo != 2 OR hi != n + 1").count() == 0
+    groups = jobs.duplicate_groups(spark, path)
+    assert groups.agg(F.sum(F.col("copies") - 1)).first()[0] == audit.count()
