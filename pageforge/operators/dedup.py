@@ -23,11 +23,22 @@ from pageforge.functions.text import fingerprint
 ORD_COLUMNS = ["source_rank", "seed_url", "page_no", "pos"]
 
 
-def fingerprint_column(kind_col: str = "source_kind") -> Column:
-    """Quotes key on (source, author, text); every other record on (source, title)."""
-    return F.when(
-        F.col(kind_col) == "quotes", fingerprint("source", "author", "name_or_title")
-    ).otherwise(fingerprint("source", "name_or_title"))
+# Duplicate-key columns per source kind; kinds not listed use DEFAULT_KEY.
+KEY_COLUMNS = {"quotes": ["source", "author", "name_or_title"]}
+DEFAULT_KEY = ["source", "name_or_title"]
+
+
+def fingerprint_column(kind_col: str = "source_kind", key_columns=None, default_key=None) -> Column:
+    """SHA-256 duplicate key chosen by the record's source kind.
+
+    By default quotes key on (source, author, text) and every other record
+    on (source, title); a custom source passes its own key columns.
+    """
+    keys = KEY_COLUMNS if key_columns is None else key_columns
+    expr = fingerprint(*(default_key or DEFAULT_KEY))
+    for kind, cols in keys.items():
+        expr = F.when(F.col(kind_col) == kind, fingerprint(*cols)).otherwise(expr)
+    return expr
 
 
 def keep_first(df: DataFrame, key: str = "fingerprint", order=ORD_COLUMNS) -> DataFrame:

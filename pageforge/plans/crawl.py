@@ -25,19 +25,26 @@ AGENT_DEFAULT = "archivist/2.1"
 
 
 class CrawlRun:
-    def __init__(self, tables: Tables, user_agent: str = AGENT_DEFAULT, page_cap_override: int | None = None):
+    def __init__(self, tables: Tables, user_agent: str = AGENT_DEFAULT, page_cap_override: int | None = None,
+                 specs=None, selected=None):
+        """``specs``: page layouts to extract (default: the books and quotes
+        layouts); ``selected``: optional list of source labels to restrict the
+        run to (unselected sources are neither walked nor extracted)."""
         self.t = tables
         self.user_agent = user_agent
         self.page_cap_override = page_cap_override
+        self.specs = specs
+        self.selected = selected
 
     # --- inputs -------------------------------------------------------------
 
     @cached_property
     def sources(self) -> DataFrame:
         """Sources delivered as stored pages."""
-        return self.t.crawl_sources.where(F.col("delivery") == "pages").select(
-            "source", "kind", "host", "seed_url", "rank", "max_pages", "fetch_details"
-        )
+        src = self.t.crawl_sources.where(F.col("delivery") == "pages")
+        if self.selected is not None:
+            src = src.where(F.col("source").isin(list(self.selected)))
+        return src.select("source", "kind", "host", "seed_url", "rank", "max_pages", "fetch_details")
 
     @cached_property
     def items(self) -> DataFrame:
@@ -45,7 +52,9 @@ class CrawlRun:
         pages = self.t.crawl_pages.where(
             (F.col("status").isNull() | (F.col("status") < 400)) & F.col("html").isNotNull()
         )
-        return extract_items(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.specs is None:
+            return extract_items(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        return extract_items(pages, self.specs).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def next_links(self) -> DataFrame:

@@ -92,3 +92,26 @@ def test_selector_combinators():
     assert [n.text() for n in H.select(root, H.compile_selector("div.a > p"))] == ["1", "2"]
     assert [n.text() for n in H.select(root, H.compile_selector("#x + p"))] == ["2"]
     assert [n.text() for n in H.select(root, H.compile_selector("div p"))] == ["1", "2", "3"]
+
+
+def test_custom_layout_spec_extracts_same_kind():
+    from pageforge.sources.specs import FieldSpec, SourceSpec
+
+    alt = SourceSpec(
+        kind="books",
+        container="li.book",
+        fields=(
+            FieldSpec("title", "span.name", "text"),
+            FieldSpec("source_url", "a.more", "href"),
+            FieldSpec("price_raw", "b.cost", "text"),
+            FieldSpec("rating_raw", "i.stars", "classes"),
+            FieldSpec("availability_raw", "em", "text"),
+        ),
+    )
+    # a made-up alternative catalogue layout
+    page = '<ul><li class="book"><span class="name">Moss</span><a class="more" href="/m/1">more</a>' \
+           '<b class="cost">€2,50</b><i class="stars two"></i></li></ul>'
+    rows = [r for r in page_items(5, "https://alt.example/list", page, [_Compiled(alt)]) if r["item"] == "book"]
+    assert [(r["title"], r["source_url"], r["price_raw"], r["rating_raw"], r["availability_raw"]) for r in rows] == [
+        ("Moss", "https://alt.example/m/1", "€2,50", "stars two", None)
+    ]
