@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,17 +200,15 @@ def hop_table(trans: DataFrame, hops: int = 8, folder: str | None = None) -> Dat
 
     Built by doubling (log2(hops) self-joins): the path of 2h steps is the
     path of h steps followed by the h-step path of its tail.  Each level is
-    written to ``folder`` (when given) so the next self-join reads it once
-    instead of re-deriving both sides.
+    persisted so the next self-join derives it once for both sides (levels
+    are deterministic joins, so recomputing a lost block is safe); the final
+    table is written to ``folder`` when given, which cuts the lineage of the
+    walk rounds that read it.
     """
     spark = trans.sparkSession
 
     def settle(df, level):
-        if folder is None:
-            return df
-        path = f"{folder}/level={level}"
-        df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     table = settle(_states(trans), 1)
     length = 1
@@ -230,6 +229,9 @@ def hop_table(trans: DataFrame, hops: int = 8, folder: str | None = None) -> Dat
         )
         length *= 2
         table = settle(table, length)
+    if folder is not None:
+        table.write.mode("error").parquet(folder)
+        table = spark.read.parquet(folder)
     return table
 
 

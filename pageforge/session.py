@@ -65,15 +65,16 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers (as ``--py-files`` would).
+    """Make the package importable in Python workers of a local session.
 
-    Vectorised UDFs pickle references to this package's modules; executors
-    import them from the zip Spark distributes with the job.  Done once per
+    Vectorised UDFs pickle references to this package's modules.  A cluster
+    deployment ships the package itself (``--py-files`` or an installed
+    wheel), so only local sessions get a zip added here, once per
     application.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
