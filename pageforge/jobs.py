@@ -243,6 +243,16 @@ def reconcile_totals(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT
     return fn.reconcile_totals(source_funnel(spark, tables_dir, run_ts))
 
 
+# Reference SQL (DuckDB) for select_sources with the books kind selected.
+SELECTED_SOURCE_ROWS_SQL = r"""
+WITH labels AS (SELECT source FROM raw_books UNION ALL SELECT source FROM raw_quotes),
+counted AS (SELECT source, count(*) AS n FROM labels WHERE source IS NOT NULL GROUP BY source)
+SELECT c.source, c.kind, c.kind IN ('books') AS selected,
+       CAST(CASE WHEN c.kind IN ('books') THEN coalesce(counted.n, 0) ELSE 0 END AS BIGINT) AS rows
+FROM crawl_sources c LEFT JOIN counted ON counted.source = c.source
+"""
+
+
 def select_sources(spark: SparkSession, tables_dir: str, kinds=("books",)) -> DataFrame:
     """Which catalogue sources a run restricted to ``kinds`` covers, and their rows."""
     t = Tables(spark, tables_dir)

@@ -16,6 +16,7 @@ CASES = {
     "clean_tags": (jobs.clean_tags, jobs.NORMALISED_TAGS_SQL),
     "state_scan": (jobs.state_scan, jobs.NEWEST_COMMITTED_STATE_SQL),
     "host_fetch_status": (jobs.host_fetch_status, jobs.FETCHES_BY_HOST_STATUS_SQL),
+    "select_sources": (jobs.select_sources, jobs.SELECTED_SOURCE_ROWS_SQL),
 }
 
 TABLES = ["crawl_sources", "robots_files", "crawl_pages", "raw_books", "raw_quotes", "fingerprint_state", "record_history"]
