@@ -148,3 +148,24 @@ def test_duplicate_audit_law(spark, data_root, folder):
     assert per_fp.where("lo != 2 OR hi != n + 1").count() == 0
     groups = jobs.duplicate_groups(spark, path)
     assert groups.agg(F.sum(F.col("copies") - 1)).first()[0] == audit.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_global_sequences_follow_record_order(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    u = [r.asDict() for r in jobs.union_sources(spark, path).collect()]
+    assert sorted(r["seq"] for r in u) == list(range(1, len(u) + 1))
+    big = 2**31
+
+    def order_key(r):
+        return (r["source_rank"] is None, r["source_rank"] if r["source_rank"] is not None else big)
+
+    by_seq = sorted(u, key=lambda r: r["seq"])
+    keys = [order_key(r) for r in by_seq]
+    assert keys == sorted(keys)
+    lines = sorted((r["line_no"], r["source"], r["name_or_title"]) for r in jobs.csv_sink(spark, path).collect())
+    assert [n for n, _s, _t in lines] == list(range(1, len(lines) + 1))
+    kept = jobs.dedup_keep_first(spark, path).collect()
+    ranks = {s["source"]: s["rank"] for s in load(path, "crawl_sources")}
+    ordered = sorted(kept, key=lambda r: (ranks[r["source"]], r["seed_url"], r["page_no"], r["pos"]))
+    assert [(r["source"], r["name_or_title"] or "") for r in ordered] == [(s, t) for _n, s, t in lines]
