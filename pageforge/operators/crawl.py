@@ -25,18 +25,25 @@ ABS = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
 MAX_FAILURES = 3
 
 
-def fetch_choice(crawl_pages: DataFrame) -> DataFrame:
+def fetch_choice(crawl_pages: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
     """Per URL the chosen fetch: latest fetched_at, ties by larger page_id.
 
-    Narrow columns only (no HTML), combined map-side per URL.
+    Combined map-side per URL.  ``bodies`` (page_id of every fetch with a
+    body), when a caller already has it from extraction, replaces reading
+    the HTML column just to test it for null.
     """
+    if bodies is None:
+        pages = crawl_pages.select("url", "page_id", "status", "fetched_at", F.col("html").isNotNull().alias("_body"))
+    else:
+        marked = bodies.select("page_id").distinct().withColumn("_body", F.lit(True))
+        pages = crawl_pages.select("url", "page_id", "status", "fetched_at").join(marked, "page_id", "left")
     packed = F.struct(
         "fetched_at",
         "page_id",
         F.coalesce(F.col("status"), F.lit(200)).alias("status"),
-        F.col("html").isNotNull().alias("has_html"),
+        F.coalesce(F.col("_body"), F.lit(False)).alias("has_html"),
     )
-    best = crawl_pages.groupBy("url").agg(F.max(packed).alias("_c"))
+    best = pages.groupBy("url").agg(F.max(packed).alias("_c"))
     return best.select(
         "url",
         F.col("_c.page_id").alias("page_id"),
@@ -46,7 +53,8 @@ def fetch_choice(crawl_pages: DataFrame) -> DataFrame:
     )
 
 
-def page_lookup(wanted: DataFrame, crawl_pages: DataFrame, robots_files: DataFrame, user_agent: str) -> DataFrame:
+def page_lookup(wanted: DataFrame, crawl_pages: DataFrame, robots_files: DataFrame, user_agent: str,
+                bodies: DataFrame | None = None) -> DataFrame:
     """(url, page_id, status, outcome) for every distinct wanted URL.
 
     outcome: blocked (robots disallows), missing (never fetched), failed
@@ -54,7 +62,7 @@ def page_lookup(wanted: DataFrame, crawl_pages: DataFrame, robots_files: DataFra
     """
     urls = wanted.select("url").where(F.col("url").isNotNull()).distinct()
     allowed = robots_filter(urls, robots_files, user_agent)
-    choice = fetch_choice(crawl_pages)
+    choice = fetch_choice(crawl_pages, bodies)
     joined = urls.join(allowed.select("url", "allowed"), "url", "left").join(choice, "url", "left")
     outcome = (
         F.when(~F.coalesce(F.col("allowed"), F.lit(True)), F.lit("blocked"))

@@ -96,7 +96,10 @@ class CrawlRun:
             .unionByName(self.universe.select("url"))
             .unionByName(products)
         )
-        lk = C.page_lookup(wanted, self.t.crawl_pages, self.t.robots_files, self.user_agent)
+        # Extraction already knows which fetches have a body: its page markers
+        # stand in for a second read of the HTML column.
+        bodies = items_of(self.items, "page").select("page_id")
+        lk = C.page_lookup(wanted, self.t.crawl_pages, self.t.robots_files, self.user_agent, bodies=bodies)
         return lk.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
