@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageforge.llm import chat, jaccard, mixing, packing, pii, quality
+from pageforge.llm import chat, jaccard, lmscore, mixing, packing, pii, quality, vectors
 from pageforge.llm.tokens import default_tokenizer
 from pageforge.llm.workspace import Workspace, read_corpus_table
 
@@ -62,3 +62,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, tables_dir, "documents")
     sizes = Workspace(spark).write(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mixture_shares(sizes, mixing.plan_mixture(sizes))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    return vectors.similar_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better a model of the benchmark texts predicts each document than one of all documents."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return lmscore.score_like_target(docs, read_corpus_table(spark, tables_dir, "benchmark"))
