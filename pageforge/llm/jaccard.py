@@ -27,6 +27,8 @@ from pageforge.llm.workspace import Workspace
 
 _FILTER_BITS = 22
 BLOCK = 512
+# Odd factors that give each place of a shingle its own weight.
+_PLACES = mix(np.arange(101, 165, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -39,13 +41,16 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         starts, ends, counts = words(data, offsets)
         hashes = SpanHasher(data, fold_case=True).hash(starts, ends)
         firsts = np.cumsum(counts) - counts
-        left = np.repeat(firsts + counts, counts) - np.arange(len(hashes))
-        shingles = np.zeros(len(hashes), dtype=np.uint64)
+        shingles = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
         for i in range(width):
-            inside = np.flatnonzero(left > i)
-            shingles[inside] = mix(shingles[inside] * np.uint64(0xD6E8FEB86659FD93) + hashes[inside + i])
+            shingles += hashes[i : len(shingles) + i] * _PLACES[i]
+        shingles = mix(shingles)
         for first, count in zip(firsts.tolist(), counts.tolist()):
-            yield np.unique(shingles[first : first + max(min(count, 1), count - width + 1)])
+            if count >= width:
+                own = np.sort(shingles[first : first + count - width + 1])
+                yield own[np.append(True, own[1:] != own[:-1])]
+            else:
+                yield mix((hashes[first : first + count] * _PLACES[:count]).sum(keepdims=True) + np.uint64(count))[: min(count, 1)]
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -58,16 +63,16 @@ def bands_for(similarity: Fraction) -> int:
     return math.ceil(math.log(1e-7) / math.log(1 - float(similarity) ** 2))
 
 
-def _orders(bands: int) -> tuple[np.ndarray, np.ndarray]:
-    seeds = mix(np.arange(1, 4 * bands + 1, dtype=np.uint64))
-    return seeds[: 2 * bands], seeds[2 * bands :] | np.uint64(1)
+def _orders(bands: int) -> np.ndarray:
+    """Odd factors: each puts 64-bit hashes in a random order of its own."""
+    return mix(np.arange(1, 2 * bands + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _summaries(docs: DataFrame, width: int, bands: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (hash of the whole set) and bucket ``keys``."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flip, factor = _orders(bands)
+        factors = _orders(bands)
         for batch in batches:
             sizes, nodes, keys = [], [], []
             for found in shingle_sets(batch.column(1), width):
@@ -76,7 +81,7 @@ def _summaries(docs: DataFrame, width: int, bands: int) -> DataFrame:
                 if len(found):
                     least = np.full(2 * bands, 2**64 - 1, dtype=np.uint64)
                     for start in range(0, len(found), 4096):
-                        np.minimum(least, ((found[start : start + 4096, None] ^ flip) * factor).min(axis=0), out=least)
+                        np.minimum(least, np.multiply.outer(factors, found[start : start + 4096]).min(axis=1), out=least)
                     pairs = mix(least[::2] + np.uint64(3) * mix(least[1::2]) + np.arange(bands, dtype=np.uint64))
                     keys.append(pairs.view(np.int64))
                 else:
@@ -159,6 +164,10 @@ def tree_links(sets: list[np.ndarray], labels: np.ndarray, similarity: Fraction,
     connected already are left out: they change no component.
     """
     sizes = np.array([len(s) for s in sets])
+    if len(sets) <= fanout:  # a single leaf has no branches to prune
+        a, b = np.triu_indices(len(sets), 1)
+        near = np.minimum(sizes[a], sizes[b]) * similarity.denominator >= similarity.numerator * np.maximum(sizes[a], sizes[b])
+        return _join_groups(sets, labels, similarity, a[near], b[near])
     order = np.argsort(sizes, kind="stable")
     marks = np.zeros((len(sets), bits // 8), dtype=np.uint8)
     for row, i in enumerate(order):
@@ -187,7 +196,11 @@ def tree_links(sets: list[np.ndarray], labels: np.ndarray, similarity: Fraction,
             common = np.bitwise_count(marks[i] & marks[j]).sum(axis=1).astype(np.int64)
             keep.append(_possible(common, hidden[i], hidden[j], large[i], large[j], small[i], small[j], similarity))
         a, b = a[keep := np.concatenate(keep)], b[keep]
-    a, b = order[a], order[b]
+    return _join_groups(sets, labels, similarity, order[a], order[b])
+
+
+def _join_groups(sets: list[np.ndarray], labels: np.ndarray, similarity: Fraction, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Compare candidate pairs exactly, unless links already join their groups."""
     different = labels[a] != labels[b]
     groups, links = _Groups(labels), []
     for i, j in zip(a[different].tolist(), b[different].tolist()):
