@@ -37,9 +37,13 @@ def paragraph_digests(text: Column) -> Column:
     return F.transform(F.array_distinct(low), lambda d: d.bitwiseOR(F.shiftleft(F.xxhash64(d), 48)))
 
 
-_CELL_TYPE = "array<struct<n:int,key:bigint>>"
-# The cell of digest {d} in the row that cell number {j} belongs to.
-_PLACE = f"((({{j}}) div {1 << _BITS}) * {1 << _BITS} + cast(shiftright({{d}}, {_BITS} * (({{j}}) div {1 << _BITS})) & {(1 << _BITS) - 1} as int))"
+# An empty table.  A cell takes the digests whose bits from ``s`` on equal ``k``.
+_EMPTY = f"transform(sequence(0, {_CELLS - 1}), j -> named_struct('n', 0, 'key', 0L, 's', {_BITS} * cast(j div {1 << _BITS} as int), 'k', cast(j % {1 << _BITS} as bigint)))"
+_MASK = (1 << _BITS) - 1
+
+
+def _cell(n: str, key: str) -> str:
+    return f"named_struct('n', {n}, 'key', {key}, 's', c.s, 'k', c.k)"
 
 
 def _bind(value: str, name: str, body: str) -> str:
@@ -47,36 +51,34 @@ def _bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def sketch_cells(digests: str, sign: int = 1, onto: str | None = None) -> str:
-    """SQL for the table of an array of digests, added ``onto`` another table."""
-    empty = f"cast(array_repeat(named_struct('n', 0, 'key', 0L), {_CELLS}) as {_CELL_TYPE})"
-    add = f"if({_PLACE.format(d='d', j='j')} = j, named_struct('n', c.n + {sign}, 'key', c.key ^ d), c)"
-    return f"aggregate({digests}, {onto or empty}, (cells, d) -> transform(cells, (c, j) -> {add}))"
+def sketch_cells(digests: str) -> str:
+    """SQL for the table of an array of digests."""
+    own = f"filter({digests}, d -> (shiftright(d, c.s) & {_MASK}) = c.k)"
+    return f"transform({_EMPTY}, c -> {_bind(own, 'own', _cell('size(own)', 'aggregate(own, 0L, (x, d) -> x ^ d)'))})"
 
 
 def subtract_cells(a: str, b: str) -> str:
     """SQL for the table of what two versions do not share."""
-    return f"zip_with({a}, {b}, (x, y) -> named_struct('n', x.n - y.n, 'key', x.key ^ y.key))"
+    return f"zip_with({a}, {b}, (c, y) -> {_cell('c.n - y.n', 'c.key ^ y.key')})"
 
 
 def peel_cells(cells: str) -> str:
     """SQL that recovers the digests of a subtracted table.
 
-    Gives ``found`` (digest and 1 or -1 for the version that has it) and
-    ``left``, the cells that could not be emptied.
+    Gives ``found`` (cells of a single digest, with 1 or -1 for the version
+    that has it) and ``left``, how many cells could not be emptied.
     """
     single = (
-        f"abs(c.n) = 1 and {_PLACE.format(d='c.key', j='j')} = j"
+        f"abs(c.n) = 1 and (shiftright(c.key, c.s) & {_MASK}) = c.k"
         f" and shiftrightunsigned(c.key, 48) = (xxhash64(c.key & {(1 << 48) - 1}L) & 65535)"
     )
-    pure = f"array_distinct(filter(transform(s.cells, (c, j) -> if({single}, c, null)), c -> c is not null))"
-    cleared = (
-        "transform(s.cells, (c, j) -> aggregate("
-        f"filter(pure, p -> {_PLACE.format(d='p.key', j='j')} = j), c,"
-        " (rest, p) -> named_struct('n', rest.n - p.n, 'key', rest.key ^ p.key)))"
-    )
+    # The same digest may be alone in several rows: it counts once.
+    pure = f"array_distinct(transform(filter(s.cells, c -> {single}), c -> named_struct('n', c.n, 'key', c.key)))"
+    here = f"filter(pure, p -> (shiftright(p.key, c.s) & {_MASK}) = c.k)"
+    cleared = _bind(here, "own", f"if(size(own) = 0, c, {_cell('c.n - aggregate(own, 0, (x, p) -> x + p.n)', 'aggregate(own, c.key, (x, p) -> x ^ p.key)')})")
+    cleared = f"transform(s.cells, c -> {cleared})"
     step = _bind(pure, "pure", f"if(size(pure) = 0, named_struct('cells', s.cells, 'found', s.found, 'done', true), named_struct('cells', {cleared}, 'found', s.found || pure, 'done', false))")
-    start = f"named_struct('cells', {cells}, 'found', cast(array() as {_CELL_TYPE}), 'done', false)"
+    start = f"named_struct('cells', {cells}, 'found', cast(array() as array<struct<n:int,key:bigint>>), 'done', false)"
     end = "s -> named_struct('found', s.found, 'left', size(filter(s.cells, c -> c.n <> 0 or c.key <> 0)))"
     return f"aggregate(sequence(1, {_CELLS}), {start}, (s, i) -> if(s.done, s, {step}), {end})"
 
@@ -146,17 +148,16 @@ def fingerprint_versions(versions: DataFrame, space: Workspace) -> DataFrame:
         paragraph_digests(F.col("text")).alias("a"),
         paragraph_digests(F.col("edited")).alias("b"),
     )
-    known = space.write(digests)
-    sketched = known.select("*", F.expr(sketch_cells("a")).alias("cells_a"), F.expr(sketch_cells("b")).alias("cells_b"))
-    own = sketched.select((F.col("doc_id") * 2).alias("pair"), "a", "b", "cells_a", "cells_b")
-    other = known.select(F.col("doc_id").alias("other_id"), F.col("a").alias("b"))
-    following = known.select("doc_id", "next_id", "a").join(other, F.col("next_id") == F.col("other_id"))
-    following = following.select((F.col("doc_id") * 2 + 1).alias("pair"), "a", "b", F.expr(sketch_cells("a")).alias("cells_a"), F.expr(sketch_cells("b")).alias("cells_b"))
+    known = space.write(digests.select("*", F.expr(sketch_cells("a")).alias("cells_a"), F.expr(sketch_cells("b")).alias("cells_b")))
+    own = known.select((F.col("doc_id") * 2).alias("pair"), "a", "b", "cells_a", "cells_b")
+    other = known.select(F.col("doc_id").alias("other_id"), F.col("a").alias("b"), F.col("cells_a").alias("cells_b"))
+    following = known.select("doc_id", "next_id", "a", "cells_a").join(other, F.col("next_id") == F.col("other_id"))
+    following = following.select((F.col("doc_id") * 2 + 1).alias("pair"), "a", "b", "cells_a", "cells_b")
     found = compare_versions(own.union(following), space)
     by_doc = found.groupBy(F.floor(F.col("pair") / 2).alias("of_doc")).agg(
         *(F.max(F.when(F.pmod(F.col("pair"), F.lit(2)) == k, F.col(c))).alias(f"{c}_{n}") for k, n in ((0, "edited"), (1, "next")) for c in ("only_a", "only_b"))
     )
-    compared = sketched.join(by_doc, F.col("doc_id") == F.col("of_doc"), "left")
+    compared = known.join(by_doc, F.col("doc_id") == F.col("of_doc"), "left")
     return compared.select(
         "doc_id", "n_chars", "edited_sha256",
         fingerprint_text("cells_a").alias("fingerprint"), fingerprint_text("cells_b").alias("edited_fingerprint"),
