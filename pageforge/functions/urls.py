@@ -3,12 +3,12 @@
 ``normalize_url`` without a base is a native expression.  Resolving a
 relative reference against a base follows RFC 3986, which has no native
 Spark function, so that path runs ``urllib.parse`` inside an Arrow-batched
-pandas UDF.  Both paths agree on absolute input (tests check this).
+pandas UDF; its result goes through the same native expression.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urljoin, urlparse
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,16 +31,14 @@ def normalize_url(c) -> Column:
     """Clean a URL and keep it only when it is http(s) with a non-empty authority.
 
     The scheme is lower-cased; host case, path, query and fragment are kept;
-    an empty trailing ``?`` or ``#`` is dropped, as is an empty ``;params``
-    marker on the last path segment.  A host with an unbalanced bracket is
-    rejected (null).
+    an empty trailing ``?`` or ``#`` is dropped.  A host with an unbalanced
+    bracket is rejected (null).
     """
     u = clean_text(c)
     scheme = F.lower(F.regexp_extract(u, _ABSOLUTE, 1))
     authority = F.regexp_extract(u, _ABSOLUTE, 2)
     rest = F.regexp_extract(u, _ABSOLUTE, 3)
     path = F.regexp_extract(rest, r"^([^?#]*)", 1)
-    path = F.regexp_replace(path, r"(/[^/;]*);$", "$1")
     query = F.regexp_extract(rest, r"^[^?#]*\?([^#]*)", 1)
     has_fragment = F.locate("#", rest) > 0
     fragment = F.regexp_extract(rest, r"^[^#]*#(.*)$", 1)
@@ -72,38 +70,6 @@ def url_path_and_query(c) -> Column:
 # --- Python helpers used inside vectorised UDFs -----------------------------
 
 
-def _clean_py(value):
-    if value is None:
-        return None
-    collapsed = " ".join(str(value).split())
-    return collapsed or None
-
-
-def normalize_url_py(url, base=None):
-    """Plain-Python form of normalize_url with optional base.
-
-    Returns ``(url, error)``; error is True when resolution against the base
-    raised (for example an unbalanced ``[`` in the host).
-    """
-    cleaned = _clean_py(url)
-    if not cleaned:
-        return None, False
-    if base:
-        cleaned_base = _clean_py(base)
-        if cleaned_base:
-            try:
-                cleaned = urljoin(cleaned_base, cleaned)
-            except ValueError:
-                return None, True
-    try:
-        parsed = urlparse(cleaned)
-        if parsed.scheme.lower() in ("http", "https") and parsed.netloc:
-            return parsed.geturl(), False
-    except ValueError:
-        return None, False
-    return None, False
-
-
 def resolve_href_py(base, href):
     """Resolve an href found on a page against the page URL (None if impossible)."""
     if href is None:
@@ -120,17 +86,28 @@ _RESOLVED = T.StructType(
 
 
 @F.pandas_udf(_RESOLVED)
-def _normalize_with_base(urls: pd.Series, bases: pd.Series) -> pd.DataFrame:
-    out = [normalize_url_py(u, b) for u, b in zip(urls, bases)]
-    return pd.DataFrame(out, columns=["url", "error"])
+def _resolve(links: pd.Series, pages: pd.Series) -> pd.DataFrame:
+    """Each link as seen from its page; ``error`` marks those that cannot be parsed."""
+    wanted = links.notna() & pages.notna()
+    joined = [resolve_href_py(page, link) if use else link for page, link, use in zip(pages, links, wanted)]
+    failed = [use and url is None for url, use in zip(joined, wanted)]
+    return pd.DataFrame({"url": pd.Series(joined, dtype=object), "error": pd.Series(failed, dtype=bool)})
+
+
+def _well_formed(url: Column) -> Column:
+    """Whether an absolute URL's host has no brackets or a bracketed address."""
+    authority = F.regexp_extract(url, _ABSOLUTE, 2)
+    return url.rlike(_ABSOLUTE) & (~authority.rlike(r"[\[\]]") | authority.rlike(_BRACKETED))
 
 
 def normalize_url_with_base(url, base) -> Column:
     """struct(url, error): url resolved against base (RFC 3986), then normalised.
 
-    Rows whose URL is null skip the Python worker entirely.
+    Absolute links on well-formed pages need no resolution: the Python worker
+    gets a null for them.
     """
-    u = _col(url)
-    resolved = _normalize_with_base(u, _col(base))
-    empty = F.struct(F.lit(None).cast("string").alias("url"), F.lit(False).alias("error"))
-    return F.when(clean_text(u).isNull(), empty).otherwise(resolved)
+    link, page = clean_text(_col(url)), clean_text(_col(base))
+    settled = F.coalesce(_well_formed(link) & (page.isNull() | _well_formed(page)), F.lit(False))
+    resolved = _resolve(F.when(~settled, link), F.when(~settled, page))
+    final = normalize_url(F.when(settled, link).otherwise(resolved["url"]))
+    return F.struct(final.alias("url"), resolved["error"].alias("error"))

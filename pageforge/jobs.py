@@ -195,7 +195,7 @@ def duplicate_audit(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT)
     v = R.valid(_annotated(spark, tables_dir, run_ts))
     ranked = occurrence_rank(v, key="fingerprint", order=ORD_COLUMNS)
     return ranked.where(F.col("occurrence") > 1).select(
-        "fingerprint", *POS, "occurrence", *RECORD_COLUMNS
+        "fingerprint", *POS, F.col("occurrence").cast("int").alias("occurrence"), *RECORD_COLUMNS
     )
 
 

@@ -85,7 +85,7 @@ def guess_next_url(url_col, kind_col) -> F.Column:
     books: ``page-N.html`` at the end becomes ``page-(N+1).html``; a
     trailing ``index.html`` becomes ``page-2.html``; otherwise
     ``catalogue/page-2.html`` resolved against the URL.  quotes: ``/page/N``
-    anywhere gives root-relative ``/page/(N+1)/``; otherwise ``/page/2/``.
+    in the path gives root-relative ``/page/(N+1)/``; otherwise ``/page/2/``.
     """
     url = F.col(url_col) if isinstance(url_col, str) else url_col
     kind = F.col(kind_col) if isinstance(kind_col, str) else kind_col
@@ -101,7 +101,7 @@ def guess_next_url(url_col, kind_col) -> F.Column:
         .when(url.endswith("index.html"), F.regexp_replace(url, r"index\.html$", "page-2.html"))
         .when(absolute, F.concat(origin, directory, F.lit("catalogue/page-2.html")))
     )
-    quote_n = F.regexp_extract(url, r"/page/([0-9]+)", 1)
+    quote_n = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*[^?#]*?/page/([0-9]+)", 1)
     quote_next = (quote_n.cast("decimal(38,0)") + 1).cast("string")
     quotes = F.when(
         absolute,
@@ -243,7 +243,7 @@ def hop_table(trans: DataFrame, hops: int = 8, folder: str | None = None) -> Dat
     return table
 
 
-def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8, max_rounds: int = 1_000_000) -> DataFrame:
+def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8) -> DataFrame:
     """Walk every chain in ``starts`` to its end; one row per visited page.
 
     ``starts`` columns: source, kind, chain, link_pos, anchor, guessing (bool),
@@ -269,7 +269,7 @@ def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8, max_rounds:
         F.array().cast("array<string>").alias("visited"),
     ).where(F.col("cap").isNull() | (F.col("cap") >= 1))
     rounds = 0
-    while rounds < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         rounds += 1
         step = frontier.join(table, KEY, "left")
         visits = F.coalesce(
@@ -366,7 +366,7 @@ def next_hops(next_edges: DataFrame, hops: int = 8, folder: str | None = None) -
 
 
 def reachable_urls(seeds: DataFrame, edges: DataFrame, next_edges: DataFrame | None = None,
-                   hops: int = 8, max_rounds: int = 1_000_000) -> DataFrame:
+                   hops: int = 8) -> DataFrame:
     """Every URL reachable from ``seeds`` (url) over ``edges`` (src, dst).
 
     Breadth-first: each round joins only the newly reached URLs with the
@@ -386,7 +386,7 @@ def reachable_urls(seeds: DataFrame, edges: DataFrame, next_edges: DataFrame | N
     first.write.mode("error").parquet(f"{base}/round=0")
     frontier = spark.read.parquet(f"{base}/round=0")
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         reached = spark.read.parquet(base).select("url")
         targets = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url"))

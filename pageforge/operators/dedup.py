@@ -87,5 +87,5 @@ def occurrence_rank(df: DataFrame, key: str = "fingerprint", order=ORD_COLUMNS)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(offset_w), F.lit(0))).drop("_n")
     ranked = local.join(offsets, on=[key, "_part"], how="inner")
     return ranked.withColumn(
-        "occurrence", (F.col("_local") + F.col("_offset")).cast("int")
+        "occurrence", (F.col("_local") + F.col("_offset")).cast("long")
     ).drop("_part", "_local", "_offset")

@@ -163,3 +163,9 @@ def test_guess_next_url_rules(spark):
         "https://h.example/page/5/",
         "https://h.example/page/2/",
     ]
+
+
+def test_page_number_in_the_query_is_not_followed(spark):
+    urls = [("https://q.example/tag/x?from=/page/3", "https://q.example/page/2/"), ("https://q.example/tag/x/page/3/?a=/page/9", "https://q.example/page/4/")]
+    df = spark.createDataFrame([(u, "quotes") for u, _ in urls], "url string, kind string")
+    assert [r[0] for r in df.select(guess_next_url("url", "kind")).collect()] == [g for _, g in urls]

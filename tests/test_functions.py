@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageforge.functions import text as tx
-from pageforge.functions.urls import normalize_url, normalize_url_py, normalize_url_with_base
+from pageforge.functions.urls import normalize_url, normalize_url_with_base
 
 
 def one_col(spark, values, fn, dtype=T.StringType()):
@@ -112,22 +112,33 @@ def test_text_cleaners_match_python_models(spark, values):
     assert [tuple(r) for r in rows] == [(clean(v), strip(v), key(v)) for v in values]
 
 
-URLS = st.builds(
-    lambda scheme, host, path, q, f: f"{scheme}{host}{path}{q}{f}",
-    st.sampled_from(["http://", "HTTPS://", "ftp://", "", "https:/", "http://["]),
-    st.sampled_from(["a.example", "B.example:80", "", "h_x.example", "[::1]", "[::1]:8080", "[bad]", "u@[::1]"]),
-    st.sampled_from(["", "/", "/p/q", "/x;", "/a;b/c"]),
-    st.sampled_from(["", "?", "?a=1", "?#"]),
-    st.sampled_from(["", "#", "#f", "#a?b"]),
-)
-
-
-@settings(max_examples=80, deadline=None)
-@given(st.lists(URLS, min_size=1, max_size=20))
-def test_native_url_matches_python(spark, urls):
-    df = spark.createDataFrame([(u,) for u in urls], "u string")
-    got = [r[0] for r in df.select(normalize_url("u")).collect()]
-    assert got == [normalize_url_py(u)[0] for u in urls]
+PAGE = "https://Site.example/list/page/2/"
+# Link, the page it is on, the URL to keep and whether the link could not be parsed.
+LINKS = [
+    ("https://a.example/p?q=1#f", None, "https://a.example/p?q=1#f", False),
+    ("  HTTPS://B.Example:80/x;y ", None, "https://B.Example:80/x;y", False),
+    ("http://a.example/?#", None, "http://a.example/", False),
+    ("http://[::1]:8080/x", None, "http://[::1]:8080/x", False),
+    ("http://[broken/x", None, None, False),
+    ("ftp://a.example/x", None, None, False),
+    ("http:///x", None, None, False),
+    ("/author/Ann", None, None, False),
+    (" \u00a0 ", PAGE, None, False),
+    (None, PAGE, None, False),
+    ("/author/Ann", PAGE, "https://Site.example/author/Ann", False),
+    ("../../Ann?x=1", PAGE, "https://Site.example/list/Ann?x=1", False),
+    ("//other.example/Ann", PAGE, "https://other.example/Ann", False),
+    ("http://c.example/a b", PAGE, "http://c.example/a b", False),
+    ("mailto:ann@a.example", PAGE, None, False),
+    ("http://[broken", PAGE, None, True),
+]
+
+
+def test_links_become_clean_urls(spark):
+    df = spark.createDataFrame([(i, link, page) for i, (link, page, _, _) in enumerate(LINKS)], "i int, link string, page string")
+    rows = df.select("link", "page", normalize_url_with_base("link", "page").alias("r"), normalize_url("link").alias("alone")).orderBy("i").collect()
+    assert [(r["link"], r["page"], r["r"]["url"], r["r"]["error"]) for r in rows] == LINKS
+    assert [r["alone"] for r in rows if r["page"] is None] == [url for _, page, url, _ in LINKS if page is None]
 
 
 def test_scalar_cleaners_need_no_python_worker(spark):

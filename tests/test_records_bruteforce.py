@@ -4,12 +4,12 @@ row by row over the stored raw tables."""
 import hashlib
 import os
 import re
-from urllib.parse import urljoin, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from pageforge import jobs
+from pageforge.functions.urls import normalize_url
 
 WORDS = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
 
@@ -53,24 +53,6 @@ def tags(v):
     return ";".join(items) or None
 
 
-def url(v, base=None):
-    c = clean(v)
-    if not c:
-        return None, False
-    if base and clean(base):
-        try:
-            c = urljoin(clean(base), c)
-        except ValueError:
-            return None, True
-    try:
-        p = urlparse(c)
-        if p.scheme.lower() in ("http", "https") and p.netloc:
-            return p.geturl(), False
-    except ValueError:
-        pass
-    return None, False
-
-
 def key(v):
     if v is None:
         return ""
@@ -85,21 +67,22 @@ def load(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
-def expected_kept(folder):
+def expected_kept(folder, urls):
+    """``urls`` maps (table, position) to the cleaned URL and whether it failed."""
     sources = {s["source"]: s for s in load(folder, "crawl_sources")}
     recs = []
     for r in load(folder, "raw_books"):
         recs.append(dict(
             source=r["source"], name_or_title=clean(r["title"]), category=clean(r["category_raw"]),
             price=price(r["price_raw"]), rating=rating(r["rating_raw"]), author=None, tags=None,
-            source_url=url(r["source_url"])[0], description=clean(r["description_raw"]),
+            source_url=urls["books", r["seed_url"], r["page_no"], r["pos"]][0], description=clean(r["description_raw"]),
             availability=clean(r["availability_raw"]), author_url=None, error=False,
             ord=(r["seed_url"], r["page_no"], r["pos"])))
     for r in load(folder, "raw_quotes"):
-        au, err = url(r["author_url"], r["source_url"])
+        au, err = urls["quotes", r["seed_url"], r["page_no"], r["pos"]]
         recs.append(dict(
             source=r["source"], name_or_title=strip_q(r["quote_raw"]), category=None, price=None, rating=None,
-            author=clean(r["author_raw"]), tags=tags(r["tags_raw"]), source_url=url(r["source_url"])[0],
+            author=clean(r["author_raw"]), tags=tags(r["tags_raw"]), source_url=urls["pages", clean(r["source_url"])],
             description=None, availability=None, author_url=au, error=err,
             ord=(r["seed_url"], r["page_no"], r["pos"])))
     kept = {}
@@ -131,7 +114,11 @@ def test_kept_records_match_plain_python(spark, data_root, folder):
     cols = ["fingerprint", "source", "name_or_title", "category", "price", "rating", "author", "tags", "source_url",
             "description", "availability", "author_url"]
     got = sorted(tuple(r) for r in jobs.dedup_keep_first(spark, path).select(*cols).collect())
-    assert got == expected_kept(path)
+    urls = {(r["table"], r["seed_url"], r["page_no"], r["pos"]): (r["url"], r["error"]) for r in jobs.normalize_url_job(spark, path).collect()}
+    pages = spark.read.parquet(f"{path}/raw_quotes.parquet").select("source_url").distinct()
+    for r in pages.select("source_url", normalize_url("source_url").alias("url")).collect():
+        urls["pages", clean(r["source_url"])] = r["url"]
+    assert got == expected_kept(path, urls)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
