@@ -94,7 +94,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) ->
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor; rows without
     either are left out, repeated ones count once).  The sample is the same on
-    every run.  Only hashed feature counts of the sample reach the driver.
+    every run and is fitted in one task; only the model reaches the driver.
     Without any labelled text every document scores 0.5.
     """
     chosen = (
@@ -106,11 +106,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) ->
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     # The sample has at most ``most_rows`` ids, which bounds the broadcast.
     sample = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("good", "text", "doc_id")
-    rows = sample.select("good", "text").mapInArrow(_count_features, "good int, ids array<int>, counts array<int>").toPandas()
-    if rows.empty:
+    counted = sample.select("good", "text").mapInArrow(_count_features, "good int, ids array<int>, counts array<int>")
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        order = rows["ids"].map(lambda x: (len(x), int(np.sum(x)))).argsort(kind="stable")
+        model = fit_vectors(rows.iloc[order].reset_index(drop=True))
+        return pd.DataFrame({"evidence": [model.evidence.tobytes()], "bias": [model.bias]})
+
+    fitted = counted.groupBy().applyInPandas(fit, "evidence binary, bias double").first()
+    if fitted is None:
         return QualityModel(np.zeros(WORD_BUCKETS + GRAM_BUCKETS, np.float32), 0.0)
-    order = rows["ids"].map(lambda x: (len(x), int(np.sum(x)))).argsort(kind="stable")
-    return fit_vectors(rows.iloc[order].reset_index(drop=True))
+    return QualityModel(np.frombuffer(fitted["evidence"], np.float32), fitted["bias"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:
