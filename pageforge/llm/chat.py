@@ -12,9 +12,8 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageforge.llm.tokens import encoder
@@ -23,6 +22,9 @@ from pageforge.operators.ordering import number_rows
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 _CONTROL, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 WINDOWS = "conv_id long, block long, window int, text string, loss array<struct<start:long,end:long>>, repeated int"
+_RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_WINDOW_FIELDS = pa.schema([("conv_id", pa.int64()), ("block", pa.int64()), ("window", pa.int32()), ("text", pa.string()), ("loss", pa.list_(_RANGE)), ("repeated", pa.int32())])
+ENCODED_BLOCKS = 128  # blocks of turns encoded together
 
 
 def escape(text: str) -> str:
@@ -98,30 +100,44 @@ def format_conversations(
     system = F.when((F.col("place") % block_turns == 0) & (F.col("system.place") < F.col("first_place") + F.col("place")), F.col("system.text"))
     placed = placed.select("conv_id", "block", "place", "role", "text", system.alias("system"))
 
-    def windows(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("place")
-        parts = [f"{OPEN}{_escape_role(r)}\n{escape(t)}{CLOSE}\n" for r, t in zip(group["role"], group["text"])]
-        roles, texts, rows = group["role"].tolist(), group["text"].tolist(), []
-        tokens = [len(ids) for ids in encoder(tokenizer).encode_column(pa.array(parts, pa.string()))]
-        carried = group["system"].iloc[0]
-        if carried is not None:
-            opening, system_at = f"{OPEN}system\n{escape(carried)}{CLOSE}\n", -1
+    turn_list = F.transform(F.array_sort(F.collect_list(F.struct("place", "role", "text"))), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    blocks = placed.groupBy("conv_id", "block").agg(turn_list.alias("turns"), F.max("system").alias("system"))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ENCODED_BLOCKS):
+                yield _block_windows(batch.slice(start, ENCODED_BLOCKS).to_pylist(), tokenizer, budget, history)
+
+    return blocks.mapInArrow(windows, WINDOWS)
+
+
+def _block_windows(blocks: list[dict], tokenizer: str, budget: int, history: int) -> pa.RecordBatch:
+    """Windows of several blocks of turns, whose tokens are counted in one pass."""
+    parts, openings = [], []
+    for block in blocks:
+        own = [f"{OPEN}{_escape_role(t['role'])}\n{escape(t['text'])}{CLOSE}\n" for t in block["turns"]]
+        system_at = next((i for i, t in enumerate(block["turns"]) if t["role"] == "system"), len(own))
+        if block["system"] is not None:
+            openings.append((-1, f"{OPEN}system\n{escape(block['system'])}{CLOSE}\n"))
         else:
-            system_at = roles.index("system") if "system" in roles else len(roles)
-            opening = parts[system_at] if system_at < len(roles) else ""
-        cost = len(next(encoder(tokenizer).encode_column(pa.array([opening]))))
-        for window, (first, new, end) in enumerate(choose_windows(tokens, budget, cost, history, carried is not None)):
+            openings.append((system_at, own[system_at] if system_at < len(own) else ""))
+        parts.append(own)
+    texts = pa.array([text for own, (_, opening) in zip(parts, openings) for text in (*own, opening)], pa.string())
+    tokens = map(len, encoder(tokenizer).encode_column(texts))
+    rows = []
+    for block, own, (system_at, opening) in zip(blocks, parts, openings):
+        costs, turns = [next(tokens) for _ in own], block["turns"]
+        for window, (first, new, end) in enumerate(choose_windows(costs, budget, next(tokens), history, system_at < 0)):
             retained = system_at < first
-            text, loss = opening if retained else "", []
+            loss, at = [], len(opening) if retained else 0
             for i in range(first, end):
-                if i >= new and roles[i] == "assistant":
-                    start = len(text) + len(OPEN) + len("assistant\n")
-                    loss.append({"start": start, "end": start + len(escape(texts[i]))})
-                text += parts[i]
-            rows.append((group["conv_id"].iloc[0], group["block"].iloc[0], window, text, loss, new - first + retained))
-        return pd.DataFrame(rows, columns=["conv_id", "block", "window", "text", "loss", "repeated"])
-
-    return placed.groupBy("conv_id", "block").applyInPandas(windows, WINDOWS)
+                if i >= new and turns[i]["role"] == "assistant":
+                    start = at + len(OPEN) + len("assistant\n")
+                    loss.append({"start": start, "end": at + len(own[i]) - len(CLOSE) - 1})
+                at += len(own[i])
+            text = "".join([opening if retained else "", *own[first:end]])
+            rows.append({"conv_id": block["conv_id"], "block": block["block"], "window": window, "text": text, "loss": loss, "repeated": new - first + retained})
+    return pa.RecordBatch.from_pylist(rows, _WINDOW_FIELDS)
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
