@@ -21,7 +21,7 @@ from pageforge.operators import incremental as inc
 from pageforge.operators import profile as pf
 from pageforge.operators.conform import conform_books, conform_quotes
 from pageforge.operators.dedup import ORD_COLUMNS, first_order, occurrence_rank
-from pageforge.operators.sinks import record_text_columns
+from pageforge.operators.sinks import read_csv_lines, write_records_csv
 from pageforge.plans import records as R
 from pageforge.schema import RECORD_COLUMNS
 from pageforge.session import session_tz
@@ -331,6 +331,13 @@ def approx_top_tags(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT)
     return pf.approx_top_tags(_kind(_kept(spark, tables_dir, run_ts), "quotes"))
 
 
+def quality_report(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Missing values, prices, ratings, categories, authors and tags of kept records in one row."""
+    path = _scratch(spark, "kept")
+    _kept(spark, tables_dir, run_ts).select("source_kind", "fingerprint", *RECORD_COLUMNS).write.parquet(path)
+    return pf.quality_report(spark.read.parquet(path))
+
+
 # --- comparison with earlier runs -------------------------------------------
 
 
@@ -385,19 +392,11 @@ def history_gone(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) ->
 # --- sinks ---------------------------------------------------------------------
 
 
-def csv_lines(kept: DataFrame, tz: str) -> DataFrame:
-    """Kept records as numbered CSV field texts in record order (null as '')."""
-    ranked = occurrence_rank(kept.withColumn("_all", F.lit(0)), key="_all", order=ORD_COLUMNS)
-    fields = record_text_columns(ranked, tz, alias=False)
-    return ranked.select(
-        F.col("occurrence").cast("long").alias("line_no"),
-        *[F.coalesce(c, F.lit("")).alias(name) for c, name in zip(fields, RECORD_COLUMNS)],
-    )
-
-
 def csv_sink(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
-    """The dataset CSV's data lines, numbered, as field texts."""
-    return csv_lines(_kept(spark, tables_dir, run_ts), session_tz(spark))
+    """Write the dataset CSV in record order and read its data lines back, numbered."""
+    path = _scratch(spark, "dataset")
+    write_records_csv(_kept(spark, tables_dir, run_ts), path, session_tz(spark), ORD_COLUMNS)
+    return read_csv_lines(spark, path)
 
 
 # --- stored pages: lookup, robots, extraction, walks ---------------------------
