@@ -43,8 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
-    return packing.pack(packing.token_pieces(docs, default_tokenizer()), rows=docs.count())
+    """Pack the tokens of all documents into sequences of 2048.
+
+    Every piece has its token ids, its sequence and its offset there.  Pieces
+    are placed without their ids, which would fill the memory of a task.
+    """
+    pieces = Workspace(spark).write(packing.token_pieces(docs, default_tokenizer(), keep_ids=True))
+    placed = packing.pack(pieces.drop("ids"), rows=pieces.count())
+    return pieces.join(placed.select("row_key", "piece", "sequence_id", "offset"), ["row_key", "piece"])
 
 
 STAGES = [

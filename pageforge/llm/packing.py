@@ -36,13 +36,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  A
     null or empty text is the closing id alone, so every row gives a piece;
     repeated rows give repeated pieces.  ``keep_ids`` adds the ids of each
-    piece as ``ids`` (little-endian unsigned 32-bit integers).
+    piece as ``ids`` (little-endian unsigned 32-bit integers) and ``row_key``,
+    which only the pieces of one row share; the key depends on how the rows
+    are partitioned, so write the pieces before using them twice.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, parts = [], []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode_column(batch.column(1))):
+            rows, parts, keys = [], [], []
+            row_keys = batch.column(2).to_pylist() if keep_ids else [None] * len(batch)
+            for doc_id, row_key, ids in zip(batch.column(0).to_pylist(), row_keys, encoder(tokenizer).encode_column(batch.column(1))):
                 packed = ids.tobytes() + np.array([end_id], dtype="<u4").tobytes()
                 start = 0
                 for piece, length in enumerate(piece_lengths(len(ids) + 1, capacity)):
@@ -50,18 +53,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                     rows.append((doc_id, piece, start, length, zlib.crc32(part)))
                     if keep_ids:
                         parts.append(part)
+                        keys.append(row_key)
                     start += length
             columns = list(zip(*rows)) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if keep_ids:
-                arrays.append(pa.array(parts, pa.binary()))
-                names.append("ids")
+                arrays += [pa.array(parts, pa.binary()), pa.array(keys, pa.int64())]
+                names += ["ids", "row_key"]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(cut, PIECE_COLUMNS + (", ids binary" if keep_ids else ""))
+    if keep_ids:
+        narrow = narrow.withColumn("row_key", F.monotonically_increasing_id())
+    return narrow.mapInArrow(cut, PIECE_COLUMNS + (", ids binary, row_key long" if keep_ids else ""))
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
