@@ -20,6 +20,7 @@ from pageforge.llm.textbytes import SpanHasher, mix, text_slices, words
 
 CLASSES = 1 << 16
 SHARD_WORDS = 4_000_000
+COMMON = SHARD_WORDS // 8  # a pair that occurs so often is counted ahead
 
 
 def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +58,61 @@ def _context_counts(texts: DataFrame) -> np.ndarray:
     return out.reshape(2, CLASSES)
 
 
-def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.01) -> DataFrame:
+def _pair_times(texts: DataFrame, share: float, least: int) -> np.ndarray:
+    """Sorted pairs that occur ``least`` times in the slices of text where they have at least that ``share``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                pairs, times = np.unique(_pairs(data, offsets)[0], return_counts=True)
+                often = times >= share * times.sum()
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[often].astype(np.int64)), pa.array(times[often])], ["pair", "times"])
+
+    rows = texts.select("text").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    return np.sort(rows.where(F.col("times") >= least).select("pair").toPandas()["pair"].to_numpy(dtype=np.uint32))
+
+
+def _find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the sorted known ones, and where those are."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool), np.empty(0, dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    found = known[at] == values
+    return found, at[found]
+
+
+def common_pairs(texts: DataFrame, total: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs too frequent for one task, sorted, and how often each occurs per model (row 1: target).
+
+    ``total`` is the number of words.  All pairs that occur ``2 * most`` times
+    are found: slices where a pair is rarer than ``most / total`` hold fewer
+    than ``most`` of its occurrences.  At most ``total / most`` pairs result.
+    """
+    pairs = _pair_times(texts, most / max(total, 1.0), most) if total >= most else np.empty(0, dtype=np.uint32)
+    out = np.zeros((2, len(pairs)))
+    if not len(pairs):
+        return pairs, out
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros((2, len(shared.value)), dtype=np.int64)
+        for batch in batches:
+            wanted = np.asarray(batch.column(1).cast(pa.int8())).astype(bool)
+            for first, last, data, offsets in text_slices(batch.column(0)):
+                own, counts = _pairs(data, offsets)
+                found, at = _find(own, shared.value)
+                of_target = np.repeat(wanted[first:last], counts)[found]
+                for model in (0, 1):
+                    times[model] += np.bincount(at[of_target == model], minlength=len(shared.value))
+        used = np.flatnonzero(times.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times.ravel()[used])], ["slot", "times"])
+
+    rows = texts.select("text", "wanted").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
+    out.ravel()[rows["slot"].to_numpy(dtype=np.int64)] = rows["times"]
+    return pairs, out
+
+
+def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.01, common: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` of every row of ``docs``.
 
     ``target`` has the ``text`` of the wanted kind; the background is all of
@@ -67,7 +122,9 @@ def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.0
 
     The pair counts grow with the corpus and are spread over shards of about
     ``SHARD_WORDS`` words.  A shard receives all its pairs, counts them for
-    both models and returns one sum per document.
+    both models and returns one sum per document.  Pairs that occur more than
+    about ``common`` times would fill a shard: they are counted ahead and their
+    occurrences are dealt by text to all shards.
     """
     text = F.col("text").cast("string").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, F.lit(False).alias("wanted"))
@@ -75,7 +132,7 @@ def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.0
     contexts = _context_counts(texts)
     scale = contexts[1].sum() / max(1.0, contexts[0].sum())
     shards = max(4, round(contexts.sum() / SHARD_WORDS))
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, *common_pairs(texts, contexts.sum(), common)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +141,10 @@ def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.0
             for first, last, data, offsets in text_slices(batch.column(1)):
                 pairs, counts = _pairs(data, offsets)
                 shard = (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-                place = shard * (last - first) + np.repeat(np.arange(last - first), counts)
+                row = np.repeat(np.arange(last - first), counts)
+                often, _ = _find(pairs, shared.value[1])
+                shard[often] = row[often] % shards
+                place = shard * (last - first) + row
                 pairs = pairs[np.argsort(place, kind="stable")]
                 sizes = np.bincount(place, minlength=shards * (last - first)).reshape(shards, -1)
                 bounds = np.append(0, np.cumsum(sizes.sum(1)))
@@ -108,7 +168,10 @@ def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.0
         known = np.flatnonzero(spot < len(liked))
         known = known[liked[spot[known]] == found[known]]
         in_target[known] = liked_times[spot[known]]
-        before = shared.value[:, found >> np.uint32(16)]
+        contexts, often, often_times = shared.value
+        counted, at = _find(found, often)
+        times[counted], in_target[counted] = often_times[:, at]
+        before = contexts[:, found >> np.uint32(16)]
         gain = np.log((in_target + smoothing) / (before[1] + smoothing * CLASSES))
         gain -= np.log((times * scale + smoothing) / (before[0] * scale + smoothing * CLASSES))
         sums = np.append(0.0, np.cumsum(gain[np.searchsorted(found, pairs[~of_target])]))

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pageforge.llm.lmscore import CLASSES, _pairs, score_like_target
+from pageforge.llm.lmscore import CLASSES, _pairs, common_pairs, score_like_target
 
 
 def plain_scores(texts, target, smoothing=0.01):
@@ -45,6 +45,18 @@ def test_scores_equal_a_plain_loop_and_prefer_the_target(spark, documents):
     assert min(r.score for r in found[:120:2]) > max(r.score for r in found[1:120:2])
 
 
+def test_frequent_pairs_are_counted_ahead(spark, documents):
+    rng = random.Random(6)
+    texts = [" ".join(["to be"] * 40 + rng.choices("abcdefghij", k=rng.randrange(90))) for _ in range(150)]
+    target = ["to be or not to be", "a b to be"]
+    both = spark.createDataFrame([(t, False) for t in texts] + [(t, True) for t in target], "text string, wanted boolean")
+    pairs, times = common_pairs(both, sum(len(t.split()) for t in texts + target), 2000)
+    assert len(pairs) == 2 and times.sum(0).min() >= 2000
+    assert times[1].tolist() in ([3, 0], [0, 3])
+    found = score_like_target(documents(list(enumerate(texts))), both.where("wanted"), common=2000).orderBy("doc_id").collect()
+    assert [(r.n_words, pytest.approx(r.score)) for r in found] == plain_scores(texts, target)
+
+
 def test_without_target_or_documents(spark, documents):
     nothing = spark.createDataFrame([], "text string")
     assert [tuple(r) for r in score_like_target(documents([(1, "a b")]), nothing).collect()] == [(1, 2, 0.0)]
