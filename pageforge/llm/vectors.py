@@ -19,6 +19,7 @@ from pageforge.llm.components import connected_components
 from pageforge.llm.workspace import Workspace
 
 BLOCK = 1024
+SEEKING_BLOCK = 16 * BLOCK
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,28 @@ def _compare_cell(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"vec_id": [], "links": [], "with_id": []}).astype("int64")
 
 
+def deal_cells(placed: DataFrame, lying_rows: int = BLOCK, seeking_rows: int = SEEKING_BLOCK) -> DataFrame:
+    """Copy rows to blocks in which every vector that looks into a cell meets every one that lies there once.
+
+    A group of equal ``label_key``, ``cell``, ``block`` and ``seeking_block``
+    has about ``lying_rows`` and ``seeking_rows`` rows, however full the cell.
+    """
+    lying = F.col("look").isNotNull()
+    sizes = placed.groupBy(F.col("label_key").alias("of_label"), F.col("cell").alias("of_cell")).agg(
+        F.ceil(F.count_if(lying) / lying_rows).cast("int").alias("blocks"),
+        F.ceil(F.count_if(~lying) / seeking_rows).cast("int").alias("seeking_blocks"),
+    )
+    # Where nothing lies or looks, nothing can be found.
+    dealt = placed.join(sizes.where("blocks > 0 AND seeking_blocks > 0"), (F.col("label_key") == F.col("of_label")) & (F.col("cell") == F.col("of_cell")))
+
+    def blocks(count: str, dealt_out: F.Column) -> F.Column:
+        own = F.array(F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int"))
+        return F.explode(F.when(dealt_out, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    dealt = dealt.withColumn("block", blocks("blocks", lying)).withColumn("seeking_block", blocks("seeking_blocks", ~lying))
+    return dealt.drop("of_label", "of_cell", "blocks", "seeking_blocks")
+
+
 def similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, sample_rows: int = 20_000, recall: float = 0.995) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row.
 
@@ -147,7 +170,8 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, sample_rows:
 
     The index is fitted on at most ``sample_rows`` vectors; all are indexed.
     Equal vectors are compared once and counted as often as they occur.  Cells
-    with very many vectors are dealt in blocks.
+    with very many vectors are dealt in blocks, and so are those that look
+    into them.
     """
     space = Workspace(vectors.sparkSession)
     plain = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), "label")
@@ -183,12 +207,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.93, sample_rows:
     keyed = distinct.select(F.xxhash64("label", F.size("vector")).alias("label_key"), "vec_id", "copies", "vector")
     placed = keyed.mapInPandas(place, "label_key long, vec_id long, copies long, vector array<double>, home long, cell long, look binary")
     placed = space.write(placed)
-    lying = F.col("look").isNotNull()
-    sizes = placed.where(lying).groupBy(F.col("label_key").alias("of_label"), F.col("cell").alias("of_cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = placed.join(sizes, (F.col("label_key") == F.col("of_label")) & (F.col("cell") == F.col("of_cell")))
-    own = F.array(F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("block", F.explode(F.when(lying, own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    links = dealt.select("label_key", "cell", "block", "vec_id", "copies", "vector", "home", "look").groupBy("label_key", "cell", "block")
+    links = deal_cells(placed).groupBy("label_key", "cell", "block", "seeking_block")
     links = space.write(links.applyInPandas(lambda rows: _compare_cell(rows, least_cosine), "vec_id long, links long, with_id long"))
 
     parts = connected_components(links.select(F.col("vec_id").alias("a"), F.col("with_id").alias("b")), space)

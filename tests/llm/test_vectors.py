@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from pageforge.llm.vectors import similar_vectors
+from pageforge.llm.vectors import deal_cells, similar_vectors
 
 
 def expected(rows, least=0.93):
@@ -37,5 +37,17 @@ def test_links_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 
+def test_full_cells_are_dealt_in_bounded_blocks(spark):
+    rows = [(1, i, 0, b"x" if i < 300 else None) for i in range(2300)] + [(1, 1, 5, None), (2, 1, 0, b"x"), (2, 1, 0, None)]
+    placed = spark.createDataFrame(rows, "label_key long, vec_id long, cell long, look binary")
+    dealt = deal_cells(placed, lying_rows=50, seeking_rows=200).toPandas()
+    met = []
+    for (label, cell, _, _), group in dealt.groupby(["label_key", "cell", "block", "seeking_block"]):
+        here = group["look"].notna()
+        assert here.sum() < 100 and (~here).sum() < 400
+        met += [(label, cell, a, b) for a in group["vec_id"][here] for b in group["vec_id"][~here]]
+    assert sorted(met) == [(1, 0, a, b) for a in range(300) for b in range(300, 2300)] + [(2, 0, 1, 1)]
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
