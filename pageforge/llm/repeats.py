@@ -23,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageforge.llm.textbytes import SpanHasher, ragged, text_slices
+from pageforge.llm.textbytes import SpanHasher, mix, ragged, text_slices
 from pageforge.llm.workspace import Workspace
 
 REACH = 128
 SHARD_RUNS = 1_000_000
+COMMON = SHARD_RUNS // 8  # runs with so many equals are dealt to all shards
 _RUN = np.dtype([("core", "<u8"), ("whole", "<u8"), ("start", "<u4"), ("starts", "<u4")])
 _FILTER_BITS = 22
 
@@ -70,9 +71,18 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, reach: int) -> tup
     return out, text
 
 
-def _deal(keys: np.ndarray, runs: np.ndarray, shards: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Runs packed by the shard that compares their core."""
-    shard = (runs["core"] % np.uint64(shards)).astype(np.int64)
+def _deal(keys: np.ndarray, runs: np.ndarray, shards: int, common: dict[str, np.ndarray] | None = None) -> Iterator[tuple[int, bytes, bytes]]:
+    """Runs packed by the shard that compares their core.
+
+    Runs with a ``common`` core are dealt by their whole text, and those whose
+    whole text is common too by their place.
+    """
+    by = runs["core"].copy()
+    if common:
+        for field, spread in (("core", runs["whole"]), ("whole", keys.astype(np.uint64) + runs["start"])):
+            often = np.isin(runs[field], common[field])
+            by[often] = mix(spread[often])
+    shard = (by % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -93,16 +103,20 @@ def _times(values: np.ndarray) -> np.ndarray:
     return counts[inverse]
 
 
-def _judge(group: pd.DataFrame) -> pd.DataFrame:
-    """Repeated runs, and those to be looked at start by start with the runs they may repeat."""
+def _judge(group: pd.DataFrame, common: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Repeated runs, and those to be looked at start by start with the runs they may repeat.
+
+    The other runs of a ``common`` core may be in other shards, so one of each
+    of its whole texts is always looked at.
+    """
     keys = np.frombuffer(b"".join(group["keys"]), "<i8")
     runs = np.frombuffer(b"".join(group["runs"]), _RUN)
-    shared = np.flatnonzero(_times(runs["core"]) > 1)
+    shared = np.flatnonzero((_times(runs["core"]) > 1) | np.isin(runs["core"], common["core"]))
     keys, runs = keys[shared], runs[shared]
-    repeated = _times(runs["whole"]) > 1
+    repeated = (_times(runs["whole"]) > 1) | np.isin(runs["whole"], common["whole"])
     _, core = np.unique(runs["core"], return_inverse=True)
     unclear = np.zeros(core.max(initial=-1) + 1, dtype=bool)
-    unclear[core[~repeated]] = True
+    unclear[core[~repeated | np.isin(runs["core"], common["core"])]] = True
     # One of several equal runs is enough to compare with.
     one = np.zeros(len(runs), dtype=bool)
     one[np.unique(runs["whole"], return_index=True)[1]] = True
@@ -117,7 +131,48 @@ def _judge(group: pd.DataFrame) -> pd.DataFrame:
 _JUDGED = "row_key long, start long, starts long, repeated boolean, look boolean"
 
 
-def repeated_spans(docs: DataFrame, length: int, space: Workspace) -> DataFrame:
+def common_hashes(packed: DataFrame, most: int) -> dict[str, np.ndarray]:
+    """Hashes of the cores and whole texts that too many runs share for one task.
+
+    All with ``2 * most`` runs are found, none with fewer than ``most``:
+    packs where a hash is rarer than ``most`` in all runs hold fewer than
+    ``most`` of its runs.
+    """
+    total = (packed.select(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    if total < most:
+        return {field: np.empty(0, dtype=np.uint64) for field in ("core", "whole")}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column(0):
+                runs = np.frombuffer(part.as_buffer(), _RUN)
+                for field in ("core", "whole"):
+                    hashes, times = np.unique(runs[field], return_counts=True)
+                    often = times * total >= most * len(runs)
+                    arrays = [pa.array([field] * int(often.sum()), pa.string()), pa.array(hashes[often].view(np.int64)), pa.array(times[often])]
+                    yield pa.RecordBatch.from_arrays(arrays, ["field", "hash", "times"])
+
+    counts = packed.select("runs").mapInArrow(count, "field string, hash long, times long").groupBy("field", "hash").agg(F.sum("times").alias("times"))
+    rows = counts.where(F.col("times") >= most).select("field", "hash").toPandas()
+    return {field: rows["hash"][rows["field"] == field].to_numpy(dtype=np.int64).view(np.uint64) for field in ("core", "whole")}
+
+
+def judge_runs(packed: DataFrame, shards: int, most: int) -> DataFrame:
+    """Compare all runs with equal cores; ``packed`` is read more than once."""
+    common = common_hashes(packed, most)
+    shared = packed.sparkSession.sparkContext.broadcast(common)
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, runs in zip(batch.column(1), batch.column(2)):
+                yield _packed(list(_deal(np.frombuffer(keys.as_buffer(), "<i8"), np.frombuffer(runs.as_buffer(), _RUN), shards, shared.value)))
+
+    if len(common["core"]):
+        packed = packed.mapInArrow(deal_again, _PACKED)
+    return packed.groupBy("shard").applyInPandas(lambda group: _judge(group, shared.value), _JUDGED)
+
+
+def repeated_spans(docs: DataFrame, length: int, space: Workspace, common: int = COMMON) -> DataFrame:
     """``row_key`` and ``start``, ``starts``: runs of starts of repeated strings.
 
     ``docs`` has ``row_key`` (equal only for rows with equal texts) and ``text``.
@@ -133,7 +188,8 @@ def repeated_spans(docs: DataFrame, length: int, space: Workspace) -> DataFrame:
                 runs, text = _runs(data, offsets, length, reach)
                 yield _packed(list(_deal(keys[first:last][text], runs, shards)))
 
-    judged = space.write(docs.select("row_key", "text").mapInArrow(find, _PACKED).groupBy("shard").applyInPandas(_judge, _JUDGED))
+    packed = space.write(docs.select("row_key", "text").mapInArrow(find, _PACKED))
+    judged = space.write(judge_runs(packed, shards, common))
 
     looks = judged.where("look").groupBy("row_key").agg(F.collect_list(F.struct("start", "starts")).alias("looks"))
     slot = F.pmod(F.xxhash64("row_key"), F.lit(1 << _FILTER_BITS))
@@ -167,22 +223,23 @@ def repeated_spans(docs: DataFrame, length: int, space: Workspace) -> DataFrame:
                     of.append(np.full(len(at), keys[i]))
                 yield _packed(list(_deal(np.concatenate(of), np.concatenate(found), shards)))
 
-    single = edges.mapInArrow(find_starts, _PACKED).groupBy("shard").applyInPandas(_judge, _JUDGED)
+    single = judge_runs(space.write(edges.mapInArrow(find_starts, _PACKED)), shards, common)
     return judged.where("repeated").select("row_key", "start", "starts").union(single.where("repeated").select("row_key", "start", "starts"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, common: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes as ``kept``.
 
     Every byte covered by a string of ``length`` bytes that also starts
     elsewhere, in the same document or another, is removed; strings never
     cross documents.  Null texts are empty.  Rows that repeat both id and text
-    count as copies of each other.
+    count as copies of each other.  Passages that occur more than about
+    ``common`` times are compared in many tasks.
     """
     space = Workspace(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed, length, space).groupBy("row_key").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
+    spans = repeated_spans(keyed, length, space, common).groupBy("row_key").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
     spans = space.write(spans.withColumnRenamed("row_key", "of"))
     joined = keyed.join(spans, F.col("row_key") == F.col("of"), "left").select("doc_id", "text", "spans")
 
