@@ -1,6 +1,6 @@
 """Format conversations as training windows of a token budget.
 
-Prefix sums of turn tokens choose where windows end, always between turns.
+Running sums of turn tokens choose where windows end, always between turns.
 Every window opens with the system turn, may repeat the last turns of the
 window before it, and marks as targets only those assistant turns that no
 earlier window had.
@@ -10,21 +10,26 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pageforge.llm.tokens import encoder
 from pageforge.operators.ordering import number_rows
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 _CONTROL, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
-WINDOWS = "conv_id long, block long, window int, text string, loss array<struct<start:long,end:long>>, repeated int"
+WINDOWS = "conv_id long, window long, text string, loss array<struct<start:long,end:long>>, repeated long"
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_WINDOW_FIELDS = pa.schema([("conv_id", pa.int64()), ("block", pa.int64()), ("window", pa.int32()), ("text", pa.string()), ("loss", pa.list_(_RANGE)), ("repeated", pa.int32())])
-ENCODED_BLOCKS = 128  # blocks of turns encoded together
+_WINDOW_FIELDS = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("loss", pa.list_(_RANGE)), ("repeated", pa.int64())])
+_BOUNDS = ["conv_id", "window", "first", "new", "end", "system_place"]
+BATCH_WINDOWS = 1024
 
 
 def escape(text: str) -> str:
@@ -44,44 +49,44 @@ def _unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
-def choose_windows(tokens: list[int], budget: int, opening: int, history: int, always: bool = False) -> list[tuple[int, int, int]]:
+def _formatted(role: str, text: str) -> str:
+    return f"{OPEN}{_escape_role(role)}\n{escape(text)}{CLOSE}\n"
+
+
+def choose_windows(tokens: Iterable[int], budget: int, opening: int, history: int) -> Iterator[tuple[int, int, int]]:
     """Turn ranges (first repeated turn, first new turn, end) that fit the budget.
 
     ``opening`` tokens are taken by the retained system turn of later windows
-    (of the first one too with ``always``)
     and at most ``history`` tokens of earlier turns are repeated, as far as
     the next new turn still fits.  A turn that exceeds the budget by itself
-    gets a window alone.
+    gets a window alone.  Only the turns of one window are held at a time.
     """
-    sums = [0]
+    held: deque[int] = deque()
+    first = new = end = used = 0
     for n in tokens:
-        sums.append(sums[-1] + n)
-    out, new = [], 0
-    while new < len(tokens):
-        room = budget - (opening if new or always else 0)
-        first = new
-        while first and sums[new] - sums[first - 1] <= history and sums[new + 1] - sums[first - 1] <= room:
-            first -= 1
-        end = new + 1
-        while end < len(tokens) and sums[end + 1] - sums[first] <= room:
-            end += 1
-        out.append((first, new, end))
-        new = end
-    return out
-
-
-def format_conversations(
-    turns: DataFrame, tokenizer: str, budget: int = 1024, history: int = 256, block_turns: int = 256
-) -> DataFrame:
-    """Windows of every conversation: ``conv_id``, ``block``, ``window``, ``text``, ``loss``, ``repeated``.
+        if end > new and used + n > budget - (opening if new else 0):
+            yield first, new, end
+            new = end
+            while held and (used > history or used + n > budget - opening):
+                used -= held.popleft()
+                first += 1
+        held.append(n)
+        used += n
+        end += 1
+    if held:
+        yield first, new, end
+
+
+def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 1024, history: int = 256) -> DataFrame:
+    """Windows of every conversation: ``conv_id``, ``window``, ``text``, ``loss``, ``repeated``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; null roles and
     texts are empty.  Turns are ordered by ``turn`` (null first), then role
     and text, so repeated rows stay repeated turns.  ``loss`` holds the code
     point ranges of ``text`` to train on and ``repeated`` how many turns at
-    the start of the window were in an earlier one.  Very long conversations are
-    formatted in blocks of ``block_turns`` turns, each with the system turn,
-    so no task holds a whole one.
+    the start of the window were in an earlier one.  The token counts of a
+    conversation stream through one task to choose its windows; the texts of
+    a window meet only each other, so no task holds a whole conversation.
     """
     clean = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -89,55 +94,63 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    placed = number_rows(clean, "conv_id", "turn", "role", "text", name="place")
-    firsts = placed.groupBy(F.col("conv_id").alias("of")).agg(
-        F.min("place").alias("first_place"),
-        F.min(F.when(F.col("role") == "system", F.struct("place", "text"))).alias("system"),
-    )
-    placed = placed.join(firsts, F.col("conv_id").eqNullSafe(F.col("of")))
-    placed = placed.withColumn("place", F.col("place") - F.col("first_place"))
-    placed = placed.withColumn("block", F.floor(F.col("place") / block_turns))
-    system = F.when((F.col("place") % block_turns == 0) & (F.col("system.place") < F.col("first_place") + F.col("place")), F.col("system.text"))
-    placed = placed.select("conv_id", "block", "place", "role", "text", system.alias("system"))
 
-    turn_list = F.transform(F.array_sort(F.collect_list(F.struct("place", "role", "text"))), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    blocks = placed.groupBy("conv_id", "block").agg(turn_list.alias("turns"), F.max("system").alias("system"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array(map(_formatted, batch.column(2).to_pylist(), batch.column(3).to_pylist()), pa.string())
+            tokens = pa.array(map(len, encoder(tokenizer).encode_column(texts)), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "tokens"])
+
+    counted = clean.mapInArrow(count, StructType([*clean.schema.fields, StructField("tokens", LongType())]))
+    placed = number_rows(counted, "conv_id", "turn", "role", "text", name="place")
+    system = placed.where("role = 'system'").groupBy(F.col("conv_id").alias("of")).agg(F.min(F.struct("place", "tokens")).alias("system"))
+    costs = placed.select("conv_id", "place", "tokens").join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    costs = costs.select("conv_id", "place", "tokens", F.col("system.place").alias("system_place"), F.col("system.tokens").alias("opening"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        every = (turn for batch in batches for turn in zip(*(column.to_pylist() for column in batch.columns)))
+        for conv_id, own in groupby(every, key=itemgetter(0)):
+            _, start, tokens, system_place, opening = next(own)
+            tokens = chain([tokens], map(itemgetter(2), own))
+            for window, bounds in enumerate(choose_windows(tokens, budget, opening or 0, history)):
+                rows.append((conv_id, window, *(start + i for i in bounds), system_place))
+                if len(rows) == BATCH_WINDOWS:
+                    yield _bounds_batch(rows)
+                    rows = []
+        yield _bounds_batch(rows)
+
+    # Places follow the conversations, so their order keeps each one together.
+    bounds = costs.repartition("conv_id").sortWithinPartitions("place").mapInArrow(choose, ", ".join(f"{c} long" for c in _BOUNDS))
+    retained = F.when(F.col("system_place") < F.col("first"), F.array("system_place")).otherwise(F.array().cast("array<long>"))
+    members = bounds.withColumn("member", F.explode(F.concat(retained, F.sequence("first", F.col("end") - 1))))
+    members = members.join(placed.select("place", "role", "text"), F.col("member") == F.col("place"))
+    grouped = members.groupBy("conv_id", "window", "new").agg(
+        F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"), F.count_if(F.col("place") < F.col("new")).alias("repeated")
+    )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), ENCODED_BLOCKS):
-                yield _block_windows(batch.slice(start, ENCODED_BLOCKS).to_pylist(), tokenizer, budget, history)
-
-    return blocks.mapInArrow(windows, WINDOWS)
-
-
-def _block_windows(blocks: list[dict], tokenizer: str, budget: int, history: int) -> pa.RecordBatch:
-    """Windows of several blocks of turns, whose tokens are counted in one pass."""
-    parts, openings = [], []
-    for block in blocks:
-        own = [f"{OPEN}{_escape_role(t['role'])}\n{escape(t['text'])}{CLOSE}\n" for t in block["turns"]]
-        system_at = next((i for i, t in enumerate(block["turns"]) if t["role"] == "system"), len(own))
-        if block["system"] is not None:
-            openings.append((-1, f"{OPEN}system\n{escape(block['system'])}{CLOSE}\n"))
-        else:
-            openings.append((system_at, own[system_at] if system_at < len(own) else ""))
-        parts.append(own)
-    texts = pa.array([text for own, (_, opening) in zip(parts, openings) for text in (*own, opening)], pa.string())
-    tokens = map(len, encoder(tokenizer).encode_column(texts))
-    rows = []
-    for block, own, (system_at, opening) in zip(blocks, parts, openings):
-        costs, turns = [next(tokens) for _ in own], block["turns"]
-        for window, (first, new, end) in enumerate(choose_windows(costs, budget, next(tokens), history, system_at < 0)):
-            retained = system_at < first
-            loss, at = [], len(opening) if retained else 0
-            for i in range(first, end):
-                if i >= new and turns[i]["role"] == "assistant":
-                    start = at + len(OPEN) + len("assistant\n")
-                    loss.append({"start": start, "end": at + len(own[i]) - len(CLOSE) - 1})
-                at += len(own[i])
-            text = "".join([opening if retained else "", *own[first:end]])
-            rows.append({"conv_id": block["conv_id"], "block": block["block"], "window": window, "text": text, "loss": loss, "repeated": new - first + retained})
-    return pa.RecordBatch.from_pylist(rows, _WINDOW_FIELDS)
+            for start in range(0, len(batch), BATCH_WINDOWS):
+                yield pa.RecordBatch.from_pylist([_window(row) for row in batch.slice(start, BATCH_WINDOWS).to_pylist()], _WINDOW_FIELDS)
+
+    return grouped.mapInArrow(windows, WINDOWS)
+
+
+def _bounds_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) if rows else [[]] * len(_BOUNDS)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _BOUNDS)
+
+
+def _window(row: dict) -> dict:
+    """Text and training targets of the turns of one window."""
+    parts, loss, at = [], [], 0
+    for i, turn in enumerate(row["turns"]):
+        parts.append(_formatted(turn["role"], turn["text"]))
+        if i >= row["repeated"] and turn["role"] == "assistant":
+            loss.append({"start": at + len(OPEN) + len("assistant\n"), "end": at + len(parts[-1]) - len(CLOSE) - 1})
+        at += len(parts[-1])
+    return {"conv_id": row["conv_id"], "window": row["window"], "text": "".join(parts), "loss": loss, "repeated": row["repeated"]}
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -180,7 +193,7 @@ def digest_windows(windows: DataFrame) -> DataFrame:
             rows = []
         yield _digest_batch([current] if current else [])
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "block", "window")
+    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     return ordered.select("conv_id", "text", "loss", "repeated").mapInArrow(digest, DIGESTS)
 
 
