@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageforge.llm import chat, jaccard, lmscore, mixing, packing, pii, quality, repeats, vectors
+from pageforge.llm import chat, divergence, jaccard, lmscore, mixing, packing, pii, quality, repeats, vectors
 from pageforge.llm.tokens import default_tokenizer
 from pageforge.llm.workspace import Workspace, read_corpus_table
 
@@ -79,3 +79,8 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 400-byte passages that occur twice."""
     kept = repeats.remove_repeats(read_corpus_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their vocabulary, and by which terms."""
+    return divergence.source_divergence(read_corpus_table(spark, tables_dir, "documents"))
