@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageforge.llm import chat, divergence, jaccard, lmscore, mixing, packing, pii, quality, repeats, vectors
+from pageforge.llm import chat, divergence, jaccard, lmscore, mixing, packing, pii, quality, repeats, toxicity, vectors
 from pageforge.llm.tokens import default_tokenizer
 from pageforge.llm.workspace import Workspace, read_corpus_table
 
@@ -84,3 +84,12 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language lie apart in their vocabulary, and by which terms."""
     return divergence.source_divergence(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned without a held-out fifth."""
+    docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_corpus_table(spark, tables_dir, "labels").where(~apart)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    return scored.select("doc_id", F.coalesce(apart, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
