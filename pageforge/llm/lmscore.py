@@ -4,6 +4,11 @@ A target and a background model of word pairs share one vocabulary (words are
 hashed to 65,536 classes), the same smoothing and the same size (background
 counts are scaled to the target's).  A document's score is the mean difference
 of its per-word losses: above zero, the target model predicts it better.
+
+Pairs are hashed into a table of fixed size, which is counted over the whole
+corpus and then sent to every task, so each text is scored where it is read.
+Pairs that share a slot share their counts, in both models alike; a larger
+table keeps more of them apart.
 """
 
 from __future__ import annotations
@@ -19,168 +24,76 @@ from pyspark.sql import functions as F
 from pageforge.llm.textbytes import SpanHasher, mix, text_slices, words
 
 CLASSES = 1 << 16
-SHARD_WORDS = 4_000_000
-COMMON = SHARD_WORDS // 8  # a pair that occurs so often is counted ahead
-
+SLOTS = 1 << 22
 
-def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each word with the one before it, and the count of words per text.
 
-    The high half is the class of the word before (0 at the start of a text).
-    """
+def _pairs(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the class of the one before it (0 at the start of a text) and the slot of both; words per text."""
     starts, ends, counts = words(data, offsets)
     word = (SpanHasher(data, fold_case=True).hash(starts, ends) % np.uint64(CLASSES - 1)).astype(np.uint32) + np.uint32(1)
     before = np.zeros_like(word)
     before[1:] = word[:-1]
     before[(np.cumsum(counts) - counts)[counts > 0]] = 0
-    return before << np.uint32(16) | word, counts
+    slot = mix((before.astype(np.uint64) << np.uint64(16)) | word) % np.uint64(slots)
+    return before, slot.astype(np.int64), counts
 
 
-def _context_counts(texts: DataFrame) -> np.ndarray:
-    """How often each class comes before a word, per model (row 1: target)."""
+def _counts(texts: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class comes before a word, and how often each slot is hit, per model (row 1: target)."""
+    size = CLASSES + slots
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, CLASSES), dtype=np.int64)
-        for batch in batches:
-            wanted = np.asarray(batch.column(2).cast(pa.int8())).astype(bool)
-            for first, last, data, offsets in text_slices(batch.column(1)):
-                pairs, counts = _pairs(data, offsets)
-                of_target = np.repeat(wanted[first:last], counts)
-                for model in (0, 1):
-                    total[model] += np.bincount(pairs[of_target == model] >> np.uint32(16), minlength=CLASSES)
-        used = np.flatnonzero(total.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["slot", "times"])
-
-    # At most two numbers per class reach the driver.
-    rows = texts.mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
-    out = np.zeros(2 * CLASSES)
-    out[rows["slot"].to_numpy(dtype=np.int64)] = rows["times"]
-    return out.reshape(2, CLASSES)
-
-
-def _pair_times(texts: DataFrame, share: float, least: int) -> np.ndarray:
-    """Sorted pairs that occur ``least`` times in the slices of text where they have at least that ``share``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                pairs, times = np.unique(_pairs(data, offsets)[0], return_counts=True)
-                often = times >= share * times.sum()
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[often].astype(np.int64)), pa.array(times[often])], ["pair", "times"])
-
-    rows = texts.select("text").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    return np.sort(rows.where(F.col("times") >= least).select("pair").toPandas()["pair"].to_numpy(dtype=np.uint32))
-
-
-def _find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are among the sorted known ones, and where those are."""
-    if not len(known):
-        return np.zeros(len(values), dtype=bool), np.empty(0, dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    found = known[at] == values
-    return found, at[found]
-
-
-def common_pairs(texts: DataFrame, total: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs too frequent for one task, sorted, and how often each occurs per model (row 1: target).
-
-    ``total`` is the number of words.  All pairs that occur ``2 * most`` times
-    are found: slices where a pair is rarer than ``most / total`` hold fewer
-    than ``most`` of its occurrences.  At most ``total / most`` pairs result.
-    """
-    pairs = _pair_times(texts, most / max(total, 1.0), most) if total >= most else np.empty(0, dtype=np.uint32)
-    out = np.zeros((2, len(pairs)))
-    if not len(pairs):
-        return pairs, out
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros((2, len(shared.value)), dtype=np.int64)
+        total = np.zeros((2, size), dtype=np.int64)
         for batch in batches:
             wanted = np.asarray(batch.column(1).cast(pa.int8())).astype(bool)
             for first, last, data, offsets in text_slices(batch.column(0)):
-                own, counts = _pairs(data, offsets)
-                found, at = _find(own, shared.value)
-                of_target = np.repeat(wanted[first:last], counts)[found]
+                before, slot, counts = _pairs(data, offsets, slots)
+                of_target = np.repeat(wanted[first:last], counts)
                 for model in (0, 1):
-                    times[model] += np.bincount(at[of_target == model], minlength=len(shared.value))
-        used = np.flatnonzero(times.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times.ravel()[used])], ["slot", "times"])
+                    own = of_target == model
+                    total[model, :CLASSES] += np.bincount(before[own], minlength=CLASSES)
+                    np.add.at(total[model], CLASSES + slot[own], 1)
+        used = np.flatnonzero(total.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["place", "times"])
 
-    rows = texts.select("text", "wanted").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
-    out.ravel()[rows["slot"].to_numpy(dtype=np.int64)] = rows["times"]
-    return pairs, out
+    # Two numbers per class and slot reach the driver at most.
+    sums = texts.mapInArrow(count, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    out = np.zeros(2 * size)
+    out[sums["place"].to_numpy()] = sums["times"].to_numpy()
+    return out.reshape(2, size)[:, :CLASSES], out.reshape(2, size)[:, CLASSES:]
 
 
-def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.01, common: int = COMMON) -> DataFrame:
+def score_like_target(docs: DataFrame, target: DataFrame, smoothing: float = 0.01, slots: int = SLOTS) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` of every row of ``docs``.
 
     ``target`` has the ``text`` of the wanted kind; the background is all of
-    ``docs``.  Texts without words score 0, as all do without a target.  Rows
-    that repeat a ``doc_id`` share one score over all their texts; a null id
-    counts as one id.
-
-    The pair counts grow with the corpus and are spread over shards of about
-    ``SHARD_WORDS`` words.  A shard receives all its pairs, counts them for
-    both models and returns one sum per document.  Pairs that occur more than
-    about ``common`` times would fill a shard: they are counted ahead and their
-    occurrences are dealt by text to all shards.
+    ``docs``.  Texts without words score 0, as all do without a target.
     """
     text = F.col("text").cast("string").alias("text")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, F.lit(False).alias("wanted"))
-    texts = rows.union(target.select(F.lit(None).cast("long"), text, F.lit(True)))
-    contexts = _context_counts(texts)
+    texts = docs.select(text, F.lit(False).alias("wanted")).union(target.select(text, F.lit(True)))
+    contexts, pairs = _counts(texts, slots)
     scale = contexts[1].sum() / max(1.0, contexts[0].sum())
-    shards = max(4, round(contexts.sum() / SHARD_WORDS))
-    shared = docs.sparkSession.sparkContext.broadcast((contexts, *common_pairs(texts, contexts.sum(), common)))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.asarray(batch.column(0).fill_null(-(2**63)))
-            wanted = np.asarray(batch.column(2).cast(pa.int8())).astype(bool)
-            for first, last, data, offsets in text_slices(batch.column(1)):
-                pairs, counts = _pairs(data, offsets)
-                shard = (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-                row = np.repeat(np.arange(last - first), counts)
-                often, _ = _find(pairs, shared.value[1])
-                shard[often] = row[often] % shards
-                place = shard * (last - first) + row
-                pairs = pairs[np.argsort(place, kind="stable")]
-                sizes = np.bincount(place, minlength=shards * (last - first)).reshape(shards, -1)
-                bounds = np.append(0, np.cumsum(sizes.sum(1)))
-                made = []
-                for s in range(shards):
-                    some = np.flatnonzero(sizes[s])
-                    if len(some):
-                        own = ids[first:last][some].astype("<i8"), sizes[s][some].astype("<u4"), wanted[first:last][some], pairs[bounds[s] : bounds[s + 1]]
-                        made.append((s, *(x.tobytes() for x in own)))
-                columns = list(zip(*made)) if made else [[]] * 5
-                kinds = [pa.int32()] + [pa.binary()] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "ids", "sizes", "wanted", "pairs"])
-
-    def losses(group: pd.DataFrame) -> pd.DataFrame:
-        ids, sizes, wanted, pairs = (np.frombuffer(b"".join(group[c]), t) for c, t in (("ids", "<i8"), ("sizes", "<u4"), ("wanted", bool), ("pairs", "<u4")))
-        of_target = np.repeat(wanted, sizes)
-        found, times = np.unique(pairs[~of_target], return_counts=True)
-        liked, liked_times = np.unique(pairs[of_target], return_counts=True)
-        in_target = np.zeros(len(found))
-        spot = np.searchsorted(liked, found)
-        known = np.flatnonzero(spot < len(liked))
-        known = known[liked[spot[known]] == found[known]]
-        in_target[known] = liked_times[spot[known]]
-        contexts, often, often_times = shared.value
-        counted, at = _find(found, often)
-        times[counted], in_target[counted] = often_times[:, at]
-        before = contexts[:, found >> np.uint32(16)]
-        gain = np.log((in_target + smoothing) / (before[1] + smoothing * CLASSES))
-        gain -= np.log((times * scale + smoothing) / (before[0] * scale + smoothing * CLASSES))
-        sums = np.append(0.0, np.cumsum(gain[np.searchsorted(found, pairs[~of_target])]))
-        ends = np.cumsum(sizes[~wanted])
-        return pd.DataFrame({"scored": ids[~wanted], "words": sizes[~wanted].astype("int64"), "gain": sums[ends] - sums[ends - sizes[~wanted]]})
-
-    dealt = texts.mapInArrow(deal, "shard int, ids binary, sizes binary, wanted binary, pairs binary")
-    parts = dealt.groupBy("shard").applyInPandas(losses, "scored long, words long, gain double")
-    scores = parts.groupBy("scored").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("gain"))
-    joined = docs.select("doc_id").join(scores, F.coalesce(F.col("doc_id"), F.lit(-(2**63))) == F.col("scored"), "left")
-    score = F.lit(0.0) if not contexts[1].any() else F.coalesce(F.col("gain") / F.col("n_words"), F.lit(0.0))
-    return joined.select("doc_id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), score.alias("score"))
+    def losses(counts: np.ndarray, classes: int, model: int) -> np.ndarray:
+        return -np.log(counts[model] * (1.0 if model else scale) + smoothing * classes).astype(np.float32)
+
+    # The loss of a word is the difference of two logarithms: one of its pair, one of the word before.
+    of_pair = losses(pairs, 1, 0) - losses(pairs, 1, 1)
+    of_context = losses(contexts, CLASSES, 1) - losses(contexts, CLASSES, 0)
+    if not contexts[1].any():
+        of_pair, of_context = np.zeros_like(of_pair), np.zeros_like(of_context)
+    shared = docs.sparkSession.sparkContext.broadcast((of_pair, of_context))
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        of_pair, of_context = shared.value
+        sizes, scores = [np.empty(0, np.int64)], [np.empty(0)]
+        for _, _, data, offsets in text_slices(pa.array(texts, pa.string(), from_pandas=True)):
+            before, slot, counts = _pairs(data, offsets, slots)
+            sums = np.append(0.0, np.cumsum(of_pair[slot] + of_context[before], dtype=np.float64))
+            ends = np.cumsum(counts)
+            sizes.append(counts)
+            scores.append((sums[ends] - sums[ends - counts]) / np.maximum(counts, 1))
+        return pd.DataFrame({"n_words": np.concatenate(sizes), "score": np.concatenate(scores)})
+
+    scored = docs.select("doc_id", F.pandas_udf(score, "n_words long, score double")(text).alias("found"))
+    return scored.select("doc_id", "found.n_words", "found.score")

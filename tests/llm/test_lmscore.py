@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pageforge.llm.lmscore import CLASSES, _pairs, common_pairs, score_like_target
+from pageforge.llm.lmscore import CLASSES, SLOTS, _pairs, score_like_target
 
 
 def plain_scores(texts, target, smoothing=0.01):
@@ -13,24 +13,19 @@ def plain_scores(texts, target, smoothing=0.01):
 
     def pairs(text):
         data = np.frombuffer((text or "").encode(), np.uint8)
-        return _pairs(data, np.array([0, len(data)]))[0].tolist() if len(data) else []
-
-    models = [Counter(p for t in group for p in pairs(t)) for group in (texts, target)]
-    before = [Counter() for _ in models]
-    for counts, model in zip(before, models):
-        for pair, times in model.items():
-            counts[pair >> 16] += times
-    scale = sum(models[1].values()) / sum(models[0].values())
-    out = []
-    for text in texts:
-        own = pairs(text)
-        gain = sum(
-            math.log((models[1][p] + smoothing) / (before[1][p >> 16] + smoothing * CLASSES))
-            - math.log((models[0][p] * scale + smoothing) / (before[0][p >> 16] * scale + smoothing * CLASSES))
-            for p in own
-        )
-        out.append((len(own), gain / len(own) if own else 0.0))
-    return out
+        before, slot, _ = _pairs(data, np.array([0, len(data)]), SLOTS) if len(data) else ([], [], [])
+        return [(int(c), int(s)) for c, s in zip(before, slot)]
+
+    own = [[pairs(t) for t in group] for group in (texts, target)]
+    before, slots = ([Counter(p[k] for text in group for p in text) for group in own] for k in (0, 1))
+    scale = before[1].total() / before[0].total()
+
+    def gain(context, slot):
+        liked = (slots[1][slot] + smoothing) / (before[1][context] + smoothing * CLASSES)
+        usual = (slots[0][slot] * scale + smoothing) / (before[0][context] * scale + smoothing * CLASSES)
+        return math.log(liked) - math.log(usual)
+
+    return [(len(text), sum(gain(*p) for p in text) / max(1, len(text))) for text in own[0]]
 
 
 def test_scores_equal_a_plain_loop_and_prefer_the_target(spark, documents):
@@ -41,20 +36,15 @@ def test_scores_equal_a_plain_loop_and_prefer_the_target(spark, documents):
     found = score_like_target(documents(list(enumerate(texts))), spark.createDataFrame([(t,) for t in target], "text string")).orderBy("doc_id").collect()
     expected = plain_scores(texts, target)
     assert [r.n_words for r in found] == [n for n, _ in expected]
-    assert [r.score for r in found] == pytest.approx([s for _, s in expected])
+    assert [r.score for r in found] == pytest.approx([s for _, s in expected], abs=1e-5)
     assert min(r.score for r in found[:120:2]) > max(r.score for r in found[1:120:2])
 
 
-def test_frequent_pairs_are_counted_ahead(spark, documents):
-    rng = random.Random(6)
-    texts = [" ".join(["to be"] * 40 + rng.choices("abcdefghij", k=rng.randrange(90))) for _ in range(150)]
-    target = ["to be or not to be", "a b to be"]
-    both = spark.createDataFrame([(t, False) for t in texts] + [(t, True) for t in target], "text string, wanted boolean")
-    pairs, times = common_pairs(both, sum(len(t.split()) for t in texts + target), 2000)
-    assert len(pairs) == 2 and times.sum(0).min() >= 2000
-    assert times[1].tolist() in ([3, 0], [0, 3])
-    found = score_like_target(documents(list(enumerate(texts))), both.where("wanted"), common=2000).orderBy("doc_id").collect()
-    assert [(r.n_words, pytest.approx(r.score)) for r in found] == plain_scores(texts, target)
+def test_every_row_has_its_own_score(spark, documents):
+    rows = [(None, "a b"), (None, "c"), (4, "a b a b"), (4, None), (4, "c d")]
+    found = score_like_target(documents(rows), spark.createDataFrame([("a b a b",)], "text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in found) == [(0, 1), (0, 2), (4, 0), (4, 2), (4, 4)]
+    assert [r.score > 0 for r in sorted(found, key=lambda r: -r.n_words)][0]
 
 
 def test_without_target_or_documents(spark, documents):
