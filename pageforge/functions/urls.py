@@ -69,13 +69,19 @@ def url_path_and_query(c) -> Column:
 
 # --- Python helpers used inside vectorised UDFs -----------------------------
 
+# A private-use character that stands for a semicolon during resolution.
+_SEMICOLON = "\uf03b"
+
 
 def resolve_href_py(base, href):
-    """Resolve an href found on a page against the page URL (None if impossible)."""
+    """Resolve an href found on a page against the page URL (None if impossible).
+
+    ``urljoin`` drops a ``;`` that ends a path, so none is shown to it.
+    """
     if href is None:
         return None
     try:
-        return urljoin(base, href)
+        return urljoin(base.replace(";", _SEMICOLON), href.replace(";", _SEMICOLON)).replace(_SEMICOLON, ";")
     except ValueError:
         return None
 

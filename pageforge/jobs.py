@@ -19,12 +19,15 @@ from pageforge.functions.urls import normalize_url, normalize_url_with_base
 from pageforge.operators import funnel as fn
 from pageforge.operators import incremental as inc
 from pageforge.operators import profile as pf
+from pageforge.operators import requests as rq
 from pageforge.operators.conform import conform_books, conform_quotes
 from pageforge.operators.dedup import ORD_COLUMNS, first_order, occurrence_rank
 from pageforge.operators.sinks import read_csv_lines, write_records_csv
 from pageforge.plans import records as R
+from pageforge.plans.custom import CustomRun
 from pageforge.schema import RECORD_COLUMNS
 from pageforge.session import session_tz
+from pageforge.sources.specs import ALBUMS
 from pageforge.sources.tables import Tables
 
 AGENT_DEFAULT = "archivist/2.1"
@@ -601,6 +604,13 @@ def consolidate(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, use
     return R.kept(annotated).select("fingerprint", *RECORD_COLUMNS)
 
 
+def run_report(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Run a whole consolidation with all its outputs and return its report, one row."""
+    from pageforge.plans.consolidate import run_consolidation
+
+    return run_consolidation(spark, tables_dir, _scratch(spark, "run"), run_ts, user_agent)["report_table"]
+
+
 def state_commit(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, user_agent=AGENT_DEFAULT) -> DataFrame:
     """The fingerprint state a commit of this run leaves for the next run to read."""
     from pageforge.plans.consolidate import next_state
@@ -681,3 +691,54 @@ def streaming_new_records(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DE
 def orphan_pages(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
     """Good stored pages that no link walk from the seeds reaches."""
     return _crawl(spark, tables_dir, user_agent).orphan_pages
+
+
+def history_rejects(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Kept records whose price is too large for the history table."""
+    return inc.history_rejects(_kept(spark, tables_dir, run_ts))
+
+
+def run_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records added, returned and removed in every saved run of each source."""
+    return inc.run_churn(Tables(spark, tables_dir).fingerprint_state)
+
+
+def fetch_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fetching costs per host in requests, bytes and time."""
+    return rq.fetch_cost(Tables(spark, tables_dir).fetch_log)
+
+
+def politeness_audit(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Whether the crawler kept its pace, retry limit and the robots rules, per host."""
+    t = Tables(spark, tables_dir)
+    return rq.politeness_audit(t.fetch_log, t.robots_files, user_agent)
+
+
+def crawl_chain_stats(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Length, failures and guesses of every source's whole listing chain, to tune page caps."""
+    return _crawl(spark, tables_dir, user_agent).chain_stats
+
+
+def recrawl_plan(spark: SparkSession, tables_dir: str, user_agent=AGENT_DEFAULT) -> DataFrame:
+    """Pages that sites link to but the store lacks, and failed ones worth another try."""
+    return _crawl(spark, tables_dir, user_agent).recrawl_plan
+
+
+def _albums(spark: SparkSession, tables_dir: str, run_ts) -> CustomRun:
+    t = Tables(spark, tables_dir)
+    return CustomRun(t.custom_sites, t.custom_pages, ALBUMS, run_ts)
+
+
+def custom_source(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Kept records of the record shops, a layout with its own next link, cleaning and key."""
+    return _albums(spark, tables_dir, run_ts).kept
+
+
+def custom_source_rejects(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Rejected records of the record shops, with reason codes."""
+    return _albums(spark, tables_dir, run_ts).rejected
+
+
+def custom_source_failed_urls(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
+    """Pages of the record shops that a walk reached but could not use."""
+    return _albums(spark, tables_dir, run_ts).failed_pages

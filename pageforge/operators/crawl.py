@@ -1,22 +1,16 @@
 """Crawl operators over stored fetches: which fetch answers a URL, whether
 it is usable, how listing chains are walked, and what a walk failed on.
 
-Pagination is sequential per chain but independent across chains, so all
-chains of all sources advance together, one page per round, over a narrow
-transition table (URL -> outcome, page id, next link).  HTML is never
-touched by the walk.  Each round is written as a small table in the shared
-checkpoint folder and read back, which keeps every round's plan short and
-bounds what a lost executor has to recompute to one round.
+All chains of all sources are followed together over a narrow transition
+table (URL -> outcome, page id, next link); HTML is never touched by the walk.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pageforge.operators.robots import robots_filter
 from pageforge.session import checkpoint_dir
@@ -73,10 +67,12 @@ def page_lookup(wanted: DataFrame, crawl_pages: DataFrame, robots_files: DataFra
     return joined.select("url", "page_id", "status", outcome.alias("outcome"))
 
 
-def good_pages(crawl_pages: DataFrame, robots_files: DataFrame, user_agent: str) -> DataFrame:
-    """(page_id, url) of chosen fetches that are usable: status < 400, a body, allowed."""
-    lookup = page_lookup(crawl_pages.select("url"), crawl_pages, robots_files, user_agent)
-    return lookup.where(F.col("outcome") == "ok").select("page_id", "url")
+def _next_number(digits: F.Column) -> F.Column:
+    """The number after a run of digits, as text, however long it is."""
+    plain = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+    head, nines = (F.regexp_extract(plain, "^([0-9]*?)(9*)$", k) for k in (1, 2))
+    raised = F.concat(F.regexp_replace(head, "[0-9]$", ""), (F.right(head, F.lit(1)).try_cast("int") + 1).cast("string"))
+    return F.concat(F.coalesce(raised, F.lit("1")), F.translate(nines, "9", "0"))
 
 
 def guess_next_url(url_col, kind_col) -> F.Column:
@@ -95,14 +91,14 @@ def guess_next_url(url_col, kind_col) -> F.Column:
     absolute = url.rlike(ABS)
 
     page_n = F.regexp_extract(url, r"page-([0-9]+)\.html$", 1)
-    book_next = (page_n.cast("decimal(38,0)") + 1).cast("string")
+    book_next = _next_number(page_n)
     books = (
         F.when(page_n != "", F.regexp_replace(url, r"page-[0-9]+\.html$", F.concat(F.lit("page-"), book_next, F.lit(".html"))))
         .when(url.endswith("index.html"), F.regexp_replace(url, r"index\.html$", "page-2.html"))
         .when(absolute, F.concat(origin, directory, F.lit("catalogue/page-2.html")))
     )
     quote_n = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*[^?#]*?/page/([0-9]+)", 1)
-    quote_next = (quote_n.cast("decimal(38,0)") + 1).cast("string")
+    quote_next = _next_number(quote_n)
     quotes = F.when(
         absolute,
         F.when(quote_n != "", F.concat(origin, F.lit("/page/"), quote_next, F.lit("/"))).otherwise(
@@ -114,23 +110,6 @@ def guess_next_url(url_col, kind_col) -> F.Column:
 
 # --- chain walk ---------------------------------------------------------------
 
-WALK_STATE = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("chain", T.StringType()),
-        T.StructField("link_pos", T.IntegerType()),
-        T.StructField("anchor", T.StringType()),
-        T.StructField("guessing", T.BooleanType()),
-        T.StructField("cap", T.IntegerType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("streak", T.IntegerType()),
-        T.StructField("visited", T.ArrayType(T.StringType())),
-    ]
-)
-
-
 def url_universe(starts: DataFrame, next_links: DataFrame, kinds=("books", "quotes")) -> DataFrame:
     """(url, kind) of every URL a chain walk can visit: chain starts, next-link
     targets, and the guesses up to three failures past any of them.
@@ -168,82 +147,33 @@ def transitions(universe: DataFrame, lookup: DataFrame, next_links: DataFrame) -
     )
 
 
-VISIT = "struct<url:string,page_id:bigint,status:int,outcome:string>"
-KEY = ["url", "kind", "streak", "guessing"]
-
-
-def _states(trans: DataFrame) -> DataFrame:
-    """One row per walk state (url, kind, streak, guessing) with its visit and successor.
+def _steps(trans: DataFrame) -> DataFrame:
+    """(url, mode, to_url, to_mode): where a walk goes from each page.
 
-    Listing chains guess past failures (streak 0..2); category chains do not
-    (streak stays 0).  The successor of an ok page is its next link with the
-    streak reset; of a failed page, the guess with the streak counted, until
-    three failures in a row or when the chain does not guess.
+    A mode holds what the next step depends on besides the page: the kind of
+    the chain, whether it guesses past failures, and the failures in a row
+    before this page.  A good page leads to its next link and resets the
+    count; a failed one leads to the guess until the third failure in a row,
+    or ends a chain that does not guess.
     """
-    modes = F.array(
-        *[F.struct(F.lit(st).alias("streak"), F.lit(g).alias("guessing")) for st, g in
-          ((0, True), (1, True), (2, True), (0, False))]
-    )
-    st = trans.select("*", F.explode(modes).alias("_m")).select(
-        "url", "kind", F.col("_m.streak").alias("streak"), F.col("_m.guessing").alias("guessing"),
-        "page_id", "status", "outcome", "next_url", "guess",
-    )
-    ok = F.col("outcome") == "ok"
-    failures = F.col("streak") + 1
-    t_url = F.when(ok, F.col("next_url")).when(F.col("guessing") & (failures < MAX_FAILURES), F.col("guess"))
-    t_streak = F.when(ok, F.lit(0)).otherwise(failures)
-    visit = F.struct("url", "page_id", "status", "outcome")
-    return st.select(
-        *KEY,
-        F.array(visit).alias("visits"),
-        t_url.alias("t_url"),
-        F.col("kind").alias("t_kind"),
-        t_streak.alias("t_streak"),
-        F.col("guessing").alias("t_guessing"),
-    )
-
+    modes = F.array(*(F.struct(F.lit(g).alias("guessing"), F.lit(n).alias("failures")) for g, n in ((False, 0), (True, 0), (True, 1), (True, 2))))
+    pages = trans.select("url", "kind", "outcome", "next_url", "guess", F.explode(modes).alias("m"))
+    ok, failures = F.col("outcome") == "ok", F.col("m.failures") + 1
+    target = F.when(ok, F.col("next_url")).when(F.col("m.guessing") & (failures < MAX_FAILURES), F.col("guess"))
+    return pages.select(
+        "url", walk_mode("kind", "m.guessing", "m.failures").alias("mode"),
+        target.alias("to_url"), walk_mode("kind", "m.guessing", F.when(ok, 0).otherwise(failures)).alias("to_mode"),
+    ).where("to_url IS NOT NULL")
 
-def hop_table(trans: DataFrame, hops: int = 8, folder: str | None = None) -> DataFrame:
-    """Per walk state, its next ``hops`` visits and the state after them.
 
-    Built by doubling (log2(hops) self-joins): the path of 2h steps is the
-    path of h steps followed by the h-step path of its tail.  Each level is
-    persisted so the next self-join derives it once for both sides (levels
-    are deterministic joins, so recomputing a lost block is safe); the final
-    table is written to ``folder`` when given, which cuts the lineage of the
-    walk rounds that read it.
-    """
-    spark = trans.sparkSession
+def walk_mode(kind, guessing, failures) -> F.Column:
+    return F.concat_ws(":", kind, F.col(guessing).cast("string"), (F.col(failures) if isinstance(failures, str) else failures).cast("string"))
 
-    def settle(df, level):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
-    table = settle(_states(trans), 1)
-    length = 1
-    while length < hops:
-        b = table.select(
-            *[F.col(c).alias("b_" + c) for c in KEY],
-            F.col("visits").alias("b_visits"),
-            *[F.col(c).alias("b_" + c) for c in ("t_url", "t_kind", "t_streak", "t_guessing")],
-        )
-        cond = [F.col("t_" + c) == F.col("b_" + c) for c in KEY]
-        joined = table.join(b, cond, "left")
-        has_tail = F.col("t_url").isNotNull()
-        table = joined.select(
-            *KEY,
-            F.when(has_tail, F.concat("visits", F.coalesce("b_visits", F.array().cast(f"array<{VISIT}>"))))
-            .otherwise(F.col("visits")).alias("visits"),
-            *[F.when(has_tail, F.col("b_t_" + c)).alias("t_" + c) for c in ("url", "kind", "streak", "guessing")],
-        )
-        length *= 2
-        table = settle(table, length)
-    if folder is not None:
-        table.write.mode("error").parquet(folder)
-        table = spark.read.parquet(folder)
-    return table
+START = ["source", "kind", "chain", "link_pos", "anchor", "guessing", "cap"]
 
 
-def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8) -> DataFrame:
+def walk_chains(starts: DataFrame, trans: DataFrame) -> DataFrame:
     """Walk every chain in ``starts`` to its end; one row per visited page.
 
     ``starts`` columns: source, kind, chain, link_pos, anchor, guessing (bool),
@@ -252,91 +182,55 @@ def walk_chains(starts: DataFrame, trans: DataFrame, hops: int = 8) -> DataFrame
     moves to the guessed successor until three failures in a row; a good
     page resets the count and follows its next link, or ends the chain.
 
-    Each round advances every chain by up to ``hops`` pages using the hop
-    table, checking cap and cycle on the whole stretch with array
-    expressions.  Rounds are written to the shared checkpoint folder and
-    read back, so plans stay short and a lost executor costs one round.
+    Chains grow by pointer jumping: a table of jumps leads from each page to
+    the one 2^k steps on, so round k doubles all chains and the table at
+    once, and a chain of 10,000 pages takes 14 rounds.  Chains that ended,
+    reached their cap or closed a cycle drop out.  Every round is written to
+    the shared checkpoint folder, so plans stay short and a lost executor
+    costs one round.
 
     Output: the start columns plus page_no, url, page_id, status, outcome, ok
     and ``capped`` (true on the last row of a chain stopped by its cap).
     """
     spark = starts.sparkSession
     base = f"{checkpoint_dir(spark).rstrip('/')}/walk-{uuid.uuid4().hex}"
-    table = hop_table(trans, hops, folder=f"{base}/hops")
-    carry = ["source", "kind", "chain", "link_pos", "anchor", "guessing", "cap"]
-    frontier = starts.select(
-        *carry, F.lit(1).alias("page_no"), "url", F.lit(0).alias("streak"),
-        F.array().cast("array<string>").alias("visited"),
-    ).where(F.col("cap").isNull() | (F.col("cap") >= 1))
-    rounds = 0
-    while not frontier.isEmpty():
-        rounds += 1
-        step = frontier.join(table, KEY, "left")
-        visits = F.coalesce(
-            F.col("visits"),
-            F.array(F.struct(F.col("url"), F.lit(None).cast("bigint").alias("page_id"),
-                             F.lit(None).cast("int").alias("status"), F.lit("missing").alias("outcome"))),
-        )
-        step = step.select(*carry, "page_no", "visited", visits.alias("visits"),
-                           "t_url", "t_streak")
-        urls = F.transform("visits", lambda v: v["url"])
-        cand = F.when(F.col("t_url").isNotNull(), F.concat(urls, F.array(F.col("t_url")))).otherwise(urls)
-        step = step.withColumn("_cand", cand)
-        bad = F.transform(
-            "_cand",
-            lambda u, i: (F.col("cap").isNotNull() & (F.col("page_no") + i > F.col("cap")))
-            | F.array_contains(F.col("visited"), u)
-            | (F.array_position(F.slice(F.col("_cand"), 1, i), u) > 0),
-        )
-        step = step.withColumn("_k", (F.array_position(bad, F.lit(True)) - 1).cast("int"))
-        m = F.size("visits")
-        n_visit = F.when(F.col("_k") < 0, m).otherwise(F.least(F.col("_k"), m))
-        capped_stop = (F.col("_k") >= 0) & (F.col("cap").isNotNull()) & (F.col("page_no") + F.col("_k") > F.col("cap"))
-        step = step.select(
-            *carry, "page_no", "visited", "visits", "t_url", "t_streak",
-            n_visit.cast("int").alias("_n"), capped_stop.alias("_capped"),
-            ((F.col("_k") < 0) & F.col("t_url").isNotNull()).alias("_continue"),
-        )
-        path = f"{base}/round={rounds}"
-        step.write.mode("error").parquet(path)
-        done = spark.read.parquet(path)
-        frontier = done.where("_continue").select(
-            *carry,
-            (F.col("page_no") + F.col("_n")).cast("int").alias("page_no"),
-            F.col("t_url").alias("url"),
-            F.col("t_streak").alias("streak"),
-            F.concat("visited", F.transform("visits", lambda v: v["url"])).alias("visited"),
-        )
-    cols = ["source", "kind", "chain", "link_pos", "anchor", "guessing", "cap", "page_no", "url",
-            "page_id", "status", "outcome", "ok", "capped"]
-    if rounds == 0:
-        return spark.createDataFrame([], WALK_OUT)
-    done = spark.read.parquet(f"{base}/round=*")
-    rows = done.select(*carry, "page_no", "_n", "_capped", F.posexplode("visits").alias("_i", "_v")).where(
-        F.col("_i") < F.col("_n")
-    )
+
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    walks = settle(starts.where("cap IS NULL OR cap >= 1").select(F.monotonically_increasing_id().alias("walk"), *START, "url"), "starts")
+    jumps = settle(_steps(trans), "jumps/0")
+    first = walks.select("walk", "cap", F.lit(1).alias("page_no"), "url", walk_mode("kind", "guessing", F.lit(0)).alias("mode"))
+    settle(first, "pages/round=0")
+    length, k = 1, 0
+    while True:
+        # A chain goes on if it still has a page for every step so far and none twice.
+        pages = spark.read.schema(first.schema).parquet(f"{base}/pages/round=*")
+        per_url = pages.groupBy("walk", "url").agg(F.count("*").alias("visits"), F.max("cap").alias("cap"))
+        going = per_url.groupBy("walk").agg(F.sum("visits").alias("pages"), F.max("visits").alias("most"), F.max("cap").alias("cap"))
+        going = going.where((F.col("pages") == length) & (F.col("most") == 1) & (F.col("cap").isNull() | (F.col("cap") >= length))).select("walk")
+        onward = pages.join(going, "walk", "left_semi").join(jumps, ["url", "mode"])
+        onward = onward.select("walk", "cap", (F.col("page_no") + length).alias("page_no"), F.col("to_url").alias("url"), F.col("to_mode").alias("mode"))
+        k += 1
+        # The page after a cap is kept for now: it tells whether the cap cut the chain.
+        if settle(onward.where("cap IS NULL OR page_no <= cap + 1"), f"pages/round={k}").isEmpty():
+            break
+        after = jumps.select(F.col("url").alias("to_url"), F.col("mode").alias("to_mode"), F.col("to_url").alias("end_url"), F.col("to_mode").alias("end_mode"))
+        jumps = settle(jumps.join(after, ["to_url", "to_mode"]).select("url", "mode", F.col("end_url").alias("to_url"), F.col("end_mode").alias("to_mode")), f"jumps/{k}")
+        length *= 2
+
+    pages = spark.read.schema(first.schema).parquet(f"{base}/pages/round=*").select("walk", "page_no", "url")
+    again = pages.withColumn("visit", F.row_number().over(Window.partitionBy("walk", "url").orderBy("page_no")))
+    ends = again.groupBy("walk").agg(F.min(F.when(F.col("visit") == 2, F.col("page_no"))).alias("closed_at"), F.max("page_no").alias("reached"))
+    visited = pages.join(walks.drop("url"), "walk").join(ends, "walk")
+    visited = visited.where("(closed_at IS NULL OR page_no < closed_at) AND (cap IS NULL OR page_no <= cap)")
+    rows = visited.join(trans.select("url", "kind", "page_id", "status", "outcome"), ["url", "kind"], "left")
+    outcome = F.coalesce("outcome", F.lit("missing"))
     return rows.select(
-        *carry,
-        (F.col("page_no") + F.col("_i")).cast("int").alias("page_no"),
-        F.col("_v.url").alias("url"),
-        F.col("_v.page_id").alias("page_id"),
-        F.col("_v.status").alias("status"),
-        F.col("_v.outcome").alias("outcome"),
-        (F.col("_v.outcome") == "ok").alias("ok"),
-        (F.col("_capped") & (F.col("_i") == F.col("_n") - 1)).alias("capped"),
-    ).select(*cols)
-
-
-WALK_OUT = T.StructType(
-    [f for f in WALK_STATE.fields if f.name not in ("streak", "visited")]
-    + [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("capped", T.BooleanType()),
-    ]
-)
+        *START, "page_no", "url", "page_id", "status", outcome.alias("outcome"), (outcome == "ok").alias("ok"),
+        F.coalesce((F.col("page_no") == F.col("cap")) & (F.col("reached") > F.col("cap")), F.lit(False)).alias("capped"),
+    )
 
 
 def next_hops(next_edges: DataFrame, hops: int = 8, folder: str | None = None) -> DataFrame:

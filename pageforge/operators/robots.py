@@ -2,10 +2,10 @@
 
 A robots file is exploded into numbered lines; agent groups are found with
 running window aggregates over the lines of each host (files are small and
-one host's lines stay in one task).  Rules are matched to URLs by a join on
-host followed by a prefix test, and the first matching rule in file order
-decides (``min_by`` over the rule number).  A host without a fetched (200)
-robots file allows everything.
+one host's lines stay in one task).  The group that governs a crawler becomes
+one ordered array of rules per host, so each URL meets its host's rules in a
+single row and the first match is found inside the array.  A host without a
+fetched (200) robots file allows everything.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageforge.functions.text import WS, ws_trim
+from pageforge.functions.text import ws_trim
 from pageforge.functions.urls import url_host, url_path_and_query
 
 
@@ -35,6 +35,7 @@ def robots_lines(robots_files: DataFrame) -> DataFrame:
         F.when(F.col("raw") == "", F.lit("blank"))
         .when(has_colon & (key == "user-agent"), F.lit("agent"))
         .when(has_colon & key.isin("allow", "disallow"), F.lit("rule"))
+        .when(has_colon & key.isin("crawl-delay", "request-rate"), F.lit("pace"))
     )
     return lines.select(
         "host",
@@ -45,11 +46,11 @@ def robots_lines(robots_files: DataFrame) -> DataFrame:
     ).where(F.col("event").isNotNull())
 
 
-def robots_rules(robots_files: DataFrame) -> DataFrame:
-    """One row per (host, group, agent, rule), numbered in file order.
+def robots_groups(robots_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The agents (host, group_no, agent) and rules (host, group_no, rule_no, allow, path) of all groups.
 
-    A User-agent line after rules (or after a blank line) opens a new group;
-    consecutive User-agent lines share one.  A blank line ends the group;
+    Consecutive User-agent lines share a group.  A User-agent line after any
+    other line of a group opens the next one, and a blank line ends a group;
     rules outside a group are ignored.  An empty Disallow allows everything.
     """
     ev = robots_lines(robots_files)
@@ -63,7 +64,7 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
     in_group = F.col("_last_agent").isNotNull() & (
         F.col("_last_blank").isNull() | (F.col("_last_agent") > F.col("_last_blank"))
     )
-    agents = ev.where(F.col("event") == "agent").select("host", "group_no", F.col("value").alias("agent"))
+    agents = ev.where(F.col("event") == "agent").select("host", "group_no", F.col("value").alias("agent")).distinct()
     rules = ev.where((F.col("event") == "rule") & in_group)
     rw = Window.partitionBy("host", "group_no").orderBy("line_no")
     rules = rules.select(
@@ -73,9 +74,13 @@ def robots_rules(robots_files: DataFrame) -> DataFrame:
         ((F.col("key") == "allow") | (F.col("value") == "")).alias("allow"),
         F.col("value").alias("path"),
     )
-    return agents.join(rules, ["host", "group_no"]).select(
-        "host", "group_no", "agent", "rule_no", "allow", "path"
-    )
+    return agents, rules
+
+
+def robots_rules(robots_files: DataFrame) -> DataFrame:
+    """One row per (host, group, distinct agent, rule), numbered in file order."""
+    agents, rules = robots_groups(robots_files)
+    return agents.join(rules, ["host", "group_no"]).select("host", "group_no", "agent", "rule_no", "allow", "path")
 
 
 def agent_token(user_agent: str) -> str:
@@ -83,26 +88,22 @@ def agent_token(user_agent: str) -> str:
     return user_agent.split("/")[0].lower()
 
 
-def applicable_rules(rules: DataFrame, user_agent: str) -> DataFrame:
-    """Per host, the rules of the group that governs ``user_agent``.
+def host_rules(robots_files: DataFrame, user_agent: str) -> DataFrame:
+    """(host, rules): the ordered rules of the group that governs ``user_agent``.
 
-    The first group naming an agent contained in the agent's token wins;
-    otherwise the first ``*`` group.
+    The first group naming an agent contained in the agent's token applies,
+    else the first ``*`` group, whether or not it has rules.  Hosts without
+    such a group have no row.  A host's array is no longer than its file.
     """
-    token = agent_token(user_agent)
-    agent_l = F.lower(F.col("agent"))
-    named = (agent_l != "*") & F.lit(token).contains(agent_l)
-    scored = rules.withColumn(
-        "_pref", F.when(named, F.lit(0)).when(F.col("agent") == "*", F.lit(1))
-    ).where(F.col("_pref").isNotNull())
-    chosen = scored.groupBy("host").agg(F.min(F.struct("_pref", "group_no")).alias("_g")).select(
-        "host", F.col("_g.group_no").alias("group_no")
-    )
-    return (
-        rules.join(chosen, ["host", "group_no"], "left_semi")
-        .select("host", "group_no", "rule_no", "allow", "path")
-        .distinct()
+    agents, rules = robots_groups(robots_files)
+    agent = F.lower("agent")
+    rank = F.when((agent != "*") & F.lit(agent_token(user_agent)).contains(agent), 0).when(agent == "*", 1)
+    ranked = agents.withColumn("_rank", rank).where(F.col("_rank").isNotNull())
+    chosen = ranked.groupBy("host").agg(F.min(F.struct("_rank", "group_no"))["group_no"].alias("group_no"))
+    listed = rules.join(chosen, ["host", "group_no"]).groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("rule_no", "allow", "path", _unquote(F.col("path")).alias("prefix")))).alias("rules")
     )
+    return listed
 
 
 def robots_filter(urls: DataFrame, robots_files: DataFrame, user_agent: str) -> DataFrame:
@@ -112,16 +113,8 @@ def robots_filter(urls: DataFrame, robots_files: DataFrame, user_agent: str) ->
     ``*`` inside a path is literal.  No matching rule, no robots file, or a
     robots fetch other than 200 allows the URL.
     """
-    u = urls.select("url").distinct().withColumn("host", url_host("url"))
-    u = u.withColumn("_target", _unquote(url_path_and_query("url")))
-    rules = applicable_rules(robots_rules(robots_files), user_agent)
-    rules = rules.withColumn("_prefix", _unquote(F.col("path")))
-    matched = u.join(rules, "host", "inner").where(
-        (F.col("path") == "*") | F.col("_target").startswith(F.col("_prefix"))
-    )
-    decision = matched.groupBy("url").agg(F.min_by("allow", "rule_no").alias("_allow"))
-    out = u.join(decision, "url", "left")
-    return out.select("url", "host", F.coalesce(F.col("_allow"), F.lit(True)).alias("allowed"))
-
-
-__all__ = ["robots_rules", "robots_filter", "applicable_rules", "robots_lines", "WS"]
+    known = urls.select("url").distinct().withColumn("host", url_host("url"))
+    target = _unquote(url_path_and_query("url"))
+    matching = F.filter("rules", lambda r: (r["path"] == "*") | target.startswith(r["prefix"]))
+    joined = known.join(host_rules(robots_files, user_agent), "host", "left")
+    return joined.select("url", "host", F.coalesce(F.get(matching, F.lit(0))["allow"], F.lit(True)).alias("allowed"))

@@ -13,9 +13,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageforge.functions.urls import url_host
 from pageforge.operators import crawl as C
 from pageforge.schema import RAW_BOOK_FIELDS
 from pageforge.sources.extract import extract_items, items_of
@@ -52,6 +53,10 @@ class CrawlRun:
         pages = self.t.crawl_pages.where(
             (F.col("status").isNull() | (F.col("status") < 400)) & F.col("html").isNotNull()
         )
+        if self.selected is not None:
+            # No more hosts than selected labels, so the pages stay where they are.
+            hosts = F.broadcast(self.sources.select(F.lower("host").alias("of_host")).distinct())
+            pages = pages.join(hosts, url_host("url") == F.col("of_host"), "left_semi")
         if self.specs is None:
             return extract_items(pages).persist(StorageLevel.MEMORY_AND_DISK)
         return extract_items(pages, self.specs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -220,6 +225,58 @@ class CrawlRun:
             "quote_raw", "author_raw", "tags_raw", "author_url", "source_url",
         )
 
+    # --- planning the next crawl ----------------------------------------------------
+
+    @cached_property
+    def chain_stats(self) -> DataFrame:
+        """Per source, its whole listing chain: length, good and guessed pages, longest failure streak.
+
+        Caps are ignored, so ``beyond_cap`` tells what the source's cap leaves out.
+        """
+        walked = C.walk_chains(self.listing_starts.withColumn("cap", F.lit(None).cast("int")), self.transitions)
+        chain = Window.partitionBy("source").orderBy("page_no")
+        failed = (~F.col("ok")).cast("int")
+        before, earlier = (F.coalesce(F.lag(failed, n).over(chain), F.lit(0)) for n in (1, 2))
+        # A chain ends at its third failure in a row, and only a failed page is left by guessing.
+        pages = walked.select("source", "page_no", "ok", (failed * (1 + before * (1 + earlier))).alias("streak"), before.alias("guessed"))
+        pages = pages.join(self.sources.select("source", "max_pages"), "source")
+        stats = pages.groupBy("source", "max_pages").agg(
+            F.count("*").alias("pages"),
+            F.count_if("ok").alias("good_pages"),
+            F.max("streak").alias("longest_failure_streak"),
+            F.sum("guessed").alias("guessed_pages"),
+            F.count_if(F.col("page_no") > F.col("max_pages")).alias("beyond_cap"),
+        )
+        return stats
+
+    @cached_property
+    def recrawl_plan(self) -> DataFrame:
+        """(source, url, reason, status, linked_from): what the next crawl should fetch.
+
+        A source knows its seed, the next pages of its listings, the
+        categories of its seed page and, if it wants details, its products.
+        Known URLs that were never fetched, or failed in a way that may pass,
+        are listed with the number of pages that link to them.
+        """
+        good = self.lookup.where("outcome = 'ok'").select("page_id", F.col("url").alias("page"))
+        links = self.items.where("item IN ('next', 'category', 'book')").select("page_id", "item", F.coalesce("target", "source_url").alias("url"))
+        links = good.join(links.where("url IS NOT NULL"), "page_id").withColumn("host", url_host("page")).where(F.col("host") == url_host("url"))
+        sites = self.sources.select("source", F.lower("host").alias("host"), "seed_url", "fetch_details")
+        wanted = "item = 'next' OR item = 'category' AND page = seed_url OR item = 'book' AND fetch_details"
+        linked = links.join(sites, "host").where(wanted).select("source", "url", "page")
+        seeds = sites.where(url_host("seed_url") == F.col("host")).select("source", F.col("seed_url").alias("url"), F.lit(None).cast("string").alias("page"))
+        known = linked.union(seeds).distinct().groupBy("source", "url").agg(F.count("page").alias("linked_from"))
+        passing = (F.col("status") < 400) | F.col("status").isin(429, 500, 502, 503, 504)
+        reason = F.when(F.col("outcome") == "missing", "never_fetched").when((F.col("outcome") == "failed") & passing, "retry")
+        plan = known.join(self.lookup.select("url", "outcome", "status"), "url").withColumn("reason", reason)
+        return plan.where("reason IS NOT NULL").select("source", "url", "reason", "status", "linked_from")
+
+    def release(self) -> None:
+        """Drop the cached tables of this run."""
+        for name in ("items", "universe", "lookup", "walks"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # --- health -------------------------------------------------------------------
 
     @cached_property
@@ -262,8 +319,6 @@ class CrawlRun:
     def orphan_pages(self) -> DataFrame:
         """(host, url) of good stored pages on pages-delivered hosts that no walk
         from the seeds reaches over next, category and product links."""
-        from pageforge.functions.urls import url_host
-
         good = self.lookup.where(F.col("outcome") == "ok").select("url", "page_id")
         links = (
             items_of(self.items, "next").select("page_id", F.col("target").alias("dst"))

@@ -30,6 +30,7 @@ ITEM_SCHEMA = T.StructType(
         T.StructField("price_raw", T.StringType()),
         T.StructField("rating_raw", T.StringType()),
         T.StructField("availability_raw", T.StringType()),
+        T.StructField("category_raw", T.StringType()),
         T.StructField("quote_raw", T.StringType()),
         T.StructField("author_raw", T.StringType()),
         T.StructField("tags_raw", T.ArrayType(T.StringType())),
@@ -90,11 +91,10 @@ def page_items(page_id: int, url: str, html: str, specs) -> list:
         row("page", 0, error=True)
         return rows
     error = False
-    next_steps = H.compile_selector("li.next > a")
-    for link in H.select(root, next_steps):
-        href = link.attrs.get("href")
-        if href:
-            row("next", 0, anchor=_collapse(link.text()), target=resolve_href_py(url, href))
+    for selector in dict.fromkeys(spec.spec.next_link for spec in specs):
+        linked = (link for link in H.select(root, H.compile_selector(selector)) if link.attrs.get("href"))
+        if link := next(linked, None):
+            row("next", 0, anchor=_collapse(link.text()), target=resolve_href_py(url, link.attrs["href"]))
             break
     for spec in specs:
         try:
@@ -143,16 +143,9 @@ def _extract_batches(specs):
 def extract_items(pages: DataFrame, specs=(BOOKS, QUOTES)) -> DataFrame:
     """Item rows of every page in ``pages`` (page_id, url, html).
 
-    The page table is read where it lies; it is spread over more tasks only
-    when the scan yields fewer partitions than the cluster has cores (a
-    store of a few large row groups), never shuffled otherwise.
+    Pages are parsed in the tasks that read them and never shuffled here.
     """
-    narrow = pages.select("page_id", "url", "html")
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
-        narrow = narrow.repartition(cores)
-    return narrow.mapInPandas(_extract_batches(list(specs)), ITEM_SCHEMA)
+    return pages.select("page_id", "url", "html").mapInPandas(_extract_batches(list(specs)), ITEM_SCHEMA)
 
 
 def items_of(items: DataFrame, kind: str) -> DataFrame:

@@ -18,6 +18,9 @@ TABLES = (
     "raw_quotes",
     "fingerprint_state",
     "record_history",
+    "fetch_log",
+    "custom_sites",
+    "custom_pages",
 )
 
 
@@ -25,31 +28,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Scans smaller than this stay as they are: spreading them costs more than it saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than that.
-
-    A store written as a few large row groups scans in a handful of tasks,
-    which would leave every later narrow stage on those tasks.  Filters and
-    column pruning still reach the scan through the round-robin exchange.  A
-    large store scans in many splits and is returned unchanged, as is a
-    table too small to be worth the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+# Session setting: how many tasks to deal every scanned table to.  For stores that
+# were written as a few large row groups, which a scan cannot split.
+SCAN_TASKS = "spark.pageforge.scan.tasks"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table as a DataFrame."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    table = spark.read.parquet(table_path(tables_dir, name))
+    tasks = spark.conf.get(SCAN_TASKS, None)
+    return table.repartition(int(tasks)) if tasks else table
 
 
 class Tables:

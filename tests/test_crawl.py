@@ -118,6 +118,75 @@ def test_robots_first_match_and_named_group(spark):
     ]
 
 
+def test_robots_groups_end_as_their_lines_say(spark):
+    bodies = {
+        # A group with only a delay still governs its agent.
+        "delay.example": "User-agent: archivist\nCrawl-delay: 5\nUser-agent: *\nDisallow: /",
+        "named.example": "User-agent: *\nDisallow: /\n\nUser-agent: archivist",
+        # The first named group applies, also if it has no rules.
+        "twice.example": "User-agent: archivist\n\nUser-agent: archivist\nDisallow: /",
+        "repeated.example": "User-agent: Archivist\nUser-agent: Archivist\nUser-agent: x\nRequest-rate: 1/5\nDisallow: /a\nAllow: /a",
+    }
+    robots = spark.createDataFrame([(h, 200, b) for h, b in bodies.items()], "host string, status int, body string")
+    urls = spark.createDataFrame([(f"https://{h}/a",) for h in bodies], "url string")
+    allowed = {r["host"]: r["allowed"] for r in robots_filter(urls, robots, "archivist/2.1").collect()}
+    assert allowed == {"delay.example": True, "named.example": True, "twice.example": True, "repeated.example": False}
+    rules = sorted((r["host"], r["group_no"], r["agent"], r["rule_no"], r["path"]) for r in robots_rules(robots).collect())
+    assert rules == [
+        ("delay.example", 2, "*", 1, "/"),
+        ("named.example", 1, "*", 1, "/"),
+        *(("repeated.example", 1, agent, n, "/a") for agent in ("Archivist", "x") for n in (1, 2)),
+        ("twice.example", 2, "archivist", 1, "/"),
+    ]
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    from pageforge.operators import crawl
+
+    def url(site, n):
+        return f"https://{site}.example/{n}"
+
+    # One chain of 1,000 pages, one that closes a cycle, and one with a cap.
+    nexts = [(url("long", n), url("long", n + 1) if n < 1000 else None) for n in range(1, 1001)]
+    nexts += [(url("ring", n), url("ring", n + 1) if n < 5 else url("ring", 3)) for n in range(1, 6)]
+    steps = spark.createDataFrame([(u, "k", i, 200, "ok", to, None) for i, (u, to) in enumerate(nexts)], "url string, kind string, page_id long, status int, outcome string, next_url string, guess string")
+    starts = [("long", None, 1), ("ring", None, 1), ("capped", 4, 1), ("whole", 1000, 1), ("lost", None, 0)]
+    rows = [(s, "k", s, None, None, False, cap, url(s if s in ("ring", "lost") else "long", n)) for s, cap, n in starts]
+    starts = spark.createDataFrame(rows, "source string, kind string, chain string, link_pos int, anchor string, guessing boolean, cap int, url string")
+    checks = []
+    is_empty = type(steps).isEmpty
+    monkeypatch.setattr(type(steps), "isEmpty", lambda self: checks.append(1) or is_empty(self))
+    pages = {}
+    for r in crawl.walk_chains(starts, steps).orderBy("source", "page_no").collect():
+        pages.setdefault(r.source, []).append((r.page_no, r.url.rsplit("/", 1)[1], r.ok, r.capped))
+    assert len(checks) <= 11
+    assert pages["long"] == pages["whole"] == [(n, str(n), True, False) for n in range(1, 1001)]
+    assert pages["ring"] == [(n, str(n), True, False) for n in range(1, 6)]
+    assert pages["capped"] == [(n, str(n), True, n == 4) for n in range(1, 5)]
+    assert pages["lost"] == [(1, "0", False, False)]
+
+
+def test_page_numbers_of_any_length(spark):
+    numbers = {"9" * 50: "1" + "0" * 50, "1" * 45 + "99": "1" * 44 + "200", "007": "8", "0": "1", "19": "20"}
+    df = spark.createDataFrame([(f"https://q.example/page/{n}/", "quotes") for n in numbers], "url string, kind string")
+    assert [r[0] for r in df.select(guess_next_url("url", "kind")).collect()] == [f"https://q.example/page/{n}/" for n in numbers.values()]
+
+
+def test_chain_stats_and_recrawl_plan(spark):
+    pages = [
+        (1, f"https://{H}/index.html", 200, listing_html(next_href="catalogue/page-2.html", books=[("Sea", "catalogue/sea_1/index.html", "£1", "One")])),
+        (2, f"https://{H}/catalogue/page-2.html", 503, None),
+        (4, f"https://{H}/catalogue/page-4.html", 200, listing_html(next_href="page-5.html", books=[("Sea", "sea_1/index.html", "£1", "One"), ("Fog", "https://other.example/fog", "£1", "One")])),
+        (5, f"https://{H}/catalogue/page-5.html", 404, None),
+    ]
+    run = CrawlRun(store(spark, [books_source(H, max_pages=2, details=True), quotes_source("q.example")], pages))
+    stats = {r.source: tuple(r)[1:] for r in run.chain_stats.collect()}
+    # Pages 2 and 3 fail, page 4 was guessed, and pages 5 to 7 fail.
+    assert stats == {f"Shop {H}": (2, 7, 2, 3, 4, 5), "Sayings q.example": (None, 3, 0, 3, 2, 0)}
+    plan = sorted(((r.url.split(".example")[1], r.reason, r.status, r.linked_from) for r in run.recrawl_plan.collect()))
+    assert plan == [("/", "never_fetched", None, 0), ("/catalogue/page-2.html", "retry", 503, 1), ("/catalogue/sea_1/index.html", "never_fetched", None, 2)]
+
+
 def test_blocked_seed_is_a_failed_visit(spark):
     pages = [(1, f"https://{H}/index.html", 200, listing_html())]
     robots = [(H, 200, "User-agent: *\nDisallow: /index")]

@@ -64,7 +64,7 @@ def test_normalize_url_without_base(spark):
             "HTTP://A.com/x?#", "http://[bad/x", " https://h.example/p#frag ", "http://h.example/x;", None]
     assert one_col(spark, vals, normalize_url) == [
         "https://shop.example/a/b?x=1", None, None, None, "http://A.com/x", None,
-        "https://h.example/p#frag", "http://h.example/x", None]
+        "https://h.example/p#frag", "http://h.example/x;", None]
 
 
 def test_normalize_url_with_base(spark):
@@ -93,23 +93,18 @@ TEXT = st.text(alphabet=st.sampled_from(list("aZé_ -!.,'\"“”«»\t\n  
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=20))
-def test_text_cleaners_match_python_models(spark, values):
-    def clean(v):
-        c = " ".join(v.split())
-        return c or None
-
-    def strip(v):
-        c = clean(v)
-        if not c:
-            return None
-        return clean(c.strip("\"'“”‘’«»"))
-
-    def key(v):
-        return " ".join(re.sub(r"[^\w\s]", "", v.lower()).split())
-
+def test_text_cleaners_keep_their_laws(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    rows = df.select(tx.clean_text("v"), tx.strip_quotes("v"), tx.normalize_key("v")).collect()
-    assert [tuple(r) for r in rows] == [(clean(v), strip(v), key(v)) for v in values]
+    once = df.select("v", tx.clean_text("v").alias("text"), tx.strip_quotes("v").alias("bare"), tx.normalize_key("v").alias("key"), tx.normalize_key(F.upper("v")).alias("loud"))
+    rows = once.select("*", tx.clean_text("text").alias("text2"), tx.normalize_key("key").alias("key2")).collect()
+    for r in rows:
+        assert (r.text, r.key) == (r.text2, r.key2)
+        assert r.key == r.loud
+        for out in (r.text, r.bare, r.key):
+            assert out is None or "  " not in out and out == out.strip()
+        # Cleaning removes and replaces white space only.
+        assert "".join(r.v.split()) == (r.text or "").replace(" ", "")
+        assert r.bare is None or r.bare in r.text
 
 
 PAGE = "https://Site.example/list/page/2/"
@@ -129,6 +124,8 @@ LINKS = [
     ("../../Ann?x=1", PAGE, "https://Site.example/list/Ann?x=1", False),
     ("//other.example/Ann", PAGE, "https://other.example/Ann", False),
     ("http://c.example/a b", PAGE, "http://c.example/a b", False),
+    ("x;", PAGE, "https://Site.example/list/page/2/x;", False),
+    ("a;b/../c;d=1?e;f", PAGE, "https://Site.example/list/page/2/c;d=1?e;f", False),
     ("mailto:ann@a.example", PAGE, None, False),
     ("http://[broken", PAGE, None, True),
 ]

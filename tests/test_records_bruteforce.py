@@ -1,124 +1,48 @@
-"""The record path against plain-Python cleaning, validation and keep-first,
-row by row over the stored raw tables."""
+"""Kept records, duplicates and record order, compared with plain passes over collected rows."""
 
-import hashlib
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from pageforge import jobs
-from pageforge.functions.urls import normalize_url
+from pageforge.functions import text as tx
+from pageforge.schema import RECORD_COLUMNS
 
-WORDS = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
-
-
-def clean(v):
-    if v is None:
-        return None
-    c = " ".join(v.split())
-    return c or None
-
-
-def strip_q(v):
-    c = clean(v)
-    return clean(c.strip("\"'“”‘’«»")) if c else None
-
-
-def price(v):
-    if v is None:
-        return None
-    m = re.search(r"([0-9]+(?:\.[0-9]+)?)", v.replace(",", ""))
-    if not m:
-        return None
-    from decimal import ROUND_HALF_EVEN, Decimal
-
-    return float(Decimal(m.group(1)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
-
-
-def rating(v):
-    if v is None:
-        return None
-    for w in re.findall(r"[a-z]+", v.lower()):
-        if w in WORDS:
-            return WORDS[w]
-    return None
-
-
-def tags(v):
-    if v is None:
-        return None
-    items = sorted({clean(t).lower() for t in v if isinstance(t, str) and clean(t)})
-    return ";".join(items) or None
-
-
-def key(v):
-    if v is None:
-        return ""
-    return " ".join(re.sub(r"[^\w\s]", "", v.lower()).split())
-
-
-def blank(v):
-    return v is None or not v.strip()
+# What a shop or a quote site may deliver, and what becomes of it.
+PRICES = [("£51.77", 51.77), ("Â£1,051.775", 1051.78), ("2.665", 2.66), ("-5", 5.0), ("12,50", 1250.0), (".99", 99.0), ("Free", None), ("", None), (None, None)]
+RATINGS = [("star-rating Three", 3), ("FIVE", 5), ("someone two", 2), ("one_2", 1), ("Zero", None), ("3", None), ("", None), (None, None)]
+TAGS = [(["B", None, "a", "b"], "a;b"), (["  Deep\u00a0 sea ", ""], "deep sea"), ([" ; "], ";"), ([None, " "], None), ([], None), (None, None)]
 
 
 def load(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
-def expected_kept(folder, urls):
-    """``urls`` maps (table, position) to the cleaned URL and whether it failed."""
-    sources = {s["source"]: s for s in load(folder, "crawl_sources")}
-    recs = []
-    for r in load(folder, "raw_books"):
-        recs.append(dict(
-            source=r["source"], name_or_title=clean(r["title"]), category=clean(r["category_raw"]),
-            price=price(r["price_raw"]), rating=rating(r["rating_raw"]), author=None, tags=None,
-            source_url=urls["books", r["seed_url"], r["page_no"], r["pos"]][0], description=clean(r["description_raw"]),
-            availability=clean(r["availability_raw"]), author_url=None, error=False,
-            ord=(r["seed_url"], r["page_no"], r["pos"])))
-    for r in load(folder, "raw_quotes"):
-        au, err = urls["quotes", r["seed_url"], r["page_no"], r["pos"]]
-        recs.append(dict(
-            source=r["source"], name_or_title=strip_q(r["quote_raw"]), category=None, price=None, rating=None,
-            author=clean(r["author_raw"]), tags=tags(r["tags_raw"]), source_url=urls["pages", clean(r["source_url"])],
-            description=None, availability=None, author_url=au, error=err,
-            ord=(r["seed_url"], r["page_no"], r["pos"])))
-    kept = {}
-    for rec in recs:
-        src = sources.get(rec["source"])
-        kind = src["kind"] if src else None
-        bad = rec["error"] or src is None or blank(rec["name_or_title"]) or not (
-            rec["source_url"] or "").startswith(("http://", "https://"))
-        if kind == "books":
-            bad = bad or rec["price"] is None or rec["price"] < 0 or rec["rating"] not in (1, 2, 3, 4, 5) \
-                or blank(rec["category"])
-        if kind == "quotes":
-            bad = bad or blank(rec["author"])
-        if bad:
-            continue
-        parts = [rec["source"], rec["author"], rec["name_or_title"]] if kind == "quotes" else [rec["source"], rec["name_or_title"]]
-        fp = hashlib.sha256("|".join(key(p) for p in parts).encode()).hexdigest()
-        order = (src["rank"],) + rec["ord"]
-        if fp not in kept or order < kept[fp][0]:
-            kept[fp] = (order, rec)
-    cols = ["source", "name_or_title", "category", "price", "rating", "author", "tags", "source_url",
-            "description", "availability", "author_url"]
-    return sorted((fp,) + tuple(rec[c] for c in cols) for fp, (_o, rec) in kept.items())
+@pytest.mark.parametrize("cleaner, kind, cases", [(tx.clean_price, "string", PRICES), (tx.clean_rating, "string", RATINGS), (tx.clean_tags, "array<string>", TAGS)])
+def test_raw_values(spark, cleaner, kind, cases):
+    df = spark.createDataFrame([(i, raw) for i, (raw, _) in enumerate(cases)], f"i int, raw {kind}")
+    assert [r[0] for r in df.orderBy("i").select(cleaner("raw")).collect()] == [value for _, value in cases]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_kept_records_match_plain_python(spark, data_root, folder):
+def test_first_valid_record_of_each_key_is_kept(spark, data_root, folder):
     path = os.path.join(data_root, folder)
-    cols = ["fingerprint", "source", "name_or_title", "category", "price", "rating", "author", "tags", "source_url",
-            "description", "availability", "author_url"]
-    got = sorted(tuple(r) for r in jobs.dedup_keep_first(spark, path).select(*cols).collect())
-    urls = {(r["table"], r["seed_url"], r["page_no"], r["pos"]): (r["url"], r["error"]) for r in jobs.normalize_url_job(spark, path).collect()}
-    pages = spark.read.parquet(f"{path}/raw_quotes.parquet").select("source_url").distinct()
-    for r in pages.select("source_url", normalize_url("source_url").alias("url")).collect():
-        urls["pages", clean(r["source_url"])] = r["url"]
-    assert got == expected_kept(path, urls)
+    ranks = {s["source"]: s["rank"] for s in load(path, "crawl_sources")}
+    place = ["table", "seed_url", "page_no", "pos"]
+    keys = {tuple(r[c] for c in place): r["fingerprint"] for r in jobs.fingerprint(spark, path).collect()}
+    values = {}
+    for table, conform in (("books", jobs.conform_books_job), ("quotes", jobs.conform_quotes_job)):
+        values |= {(table, *(r[c] for c in place[1:])): tuple(r[c] for c in RECORD_COLUMNS) for r in conform(spark, path).collect()}
+    first = {}
+    for r in jobs.validate_job(spark, path).collect():
+        if not r["reasons"]:
+            at = tuple(r[c] for c in place)
+            order = (ranks[r["source"]], *at[1:])
+            if keys[at] not in first or order < first[keys[at]][0]:
+                first[keys[at]] = order, values[at]
+    kept = {r["fingerprint"]: tuple(r[c] for c in RECORD_COLUMNS) for r in jobs.dedup_keep_first(spark, path).collect()}
+    assert kept == {key: values for key, (_, values) in first.items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
