@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pageforge.llm.textbytes import SpanHasher, mix, text_slices, words
 
 CLASSES = 1 << 16
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 
 
 def _pairs(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

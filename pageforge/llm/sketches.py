@@ -1,12 +1,16 @@
 """Fingerprint documents with invertible Bloom lookup sketches.
 
-A text is cut into short paragraphs: lines, and pieces of at most
-``PARAGRAPH_WORDS`` words of longer lines.  Each paragraph digest is added to
-one cell in each of three rows of a small table; a cell keeps the count and
-the XOR of its digests.  Tables of two versions are subtracted cell by cell,
-which cancels what they share, and peeling cells that hold a single digest
-recovers the paragraphs that differ.  Differences too large for the table are
-recovered from larger ones.
+A text is cut into short paragraphs where its content says so: at line ends
+and after punctuation.  Each paragraph digest is added to one cell in each of
+three rows of a small table; a cell keeps the count and the XOR of its
+digests.  Tables of two versions are subtracted cell by cell, which cancels
+what they share, and peeling cells that hold a single digest recovers the
+paragraphs that differ.
+
+A fingerprint also keeps the smallest digests of its text.  They estimate how
+much two texts share: versions of one text get tables sized for their
+difference, and larger ones if that fails; texts with little in common have
+no difference worth recovering, and the estimate is their likeness.
 
 Everything here is built from column functions, so it runs inside the JVM.
 """
@@ -18,23 +22,31 @@ from pyspark.sql import functions as F
 
 from pageforge.llm.workspace import Workspace
 
-PARAGRAPH_WORDS = 12
 _ROWS, _BITS = 3, 4  # rows of a table, and the logarithm of their cells
 _CELLS = _ROWS << _BITS
-_PARAGRAPH = r"(?:\S++[^\S\n]*+){1,%d}+" % PARAGRAPH_WORDS
+_CUTS = r"(?<=[.,;:!?])\s+|\s*\n\s*"
 # Differences a table recovers almost always.
 _CAPACITY = 24
+# Smallest digests kept for estimates, and the likeness from which a difference is recovered.
+_SMALLEST, _VERSIONS_FROM = 32, 0.4
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of a text's distinct paragraphs; their top 16 bits check the others.
+    """Sorted digests of a text's distinct paragraphs; their top 16 bits check the others.
 
-    White space at the end of a paragraph does not count.  A null or blank
-    text has none.
+    Spaces around a paragraph do not count.  A null or blank text has none.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), F.lit(0))
-    low = F.transform(pieces, lambda p: F.xxhash64(F.rtrim(p)).bitwiseAND((1 << 48) - 1))
-    return F.transform(F.array_distinct(low), lambda d: d.bitwiseOR(F.shiftleft(F.xxhash64(d), 48)))
+    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), _CUTS), lambda p: F.trim(p))
+    low = F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.xxhash64(p).bitwiseAND((1 << 48) - 1))
+    checked = F.transform(F.array_distinct(low), lambda d: d.bitwiseOR(F.shiftleft(F.xxhash64(d), 48)))
+    return F.sort_array(checked)
+
+
+def estimated_likeness(a: Column, b: Column) -> Column:
+    """Shared paragraphs as a share of all, from the smallest digests of both; 1 for two texts without any."""
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, _SMALLEST)
+    shared = F.size(F.array_intersect(F.array_intersect(smallest, a), b))
+    return F.when(F.size(smallest) > 0, shared / F.size(smallest)).otherwise(1.0)
 
 
 # An empty table.  A cell takes the digests whose bits from ``s`` on equal ``k``.
@@ -83,31 +95,33 @@ def peel_cells(cells: str) -> str:
     return f"aggregate(sequence(1, {_CELLS}), {start}, (s, i) -> if(s.done, s, {step}), {end})"
 
 
-def fingerprint_text(cells: str) -> Column:
-    """A table as text: count and digest of every cell."""
-    return F.expr(f"array_join(transform({cells}, c -> if(c.n = 0 and c.key = 0, '', concat(c.n, ':', hex(c.key)))), ',')")
+def fingerprint_text(cells: str, digests: str) -> Column:
+    """A fingerprint as text: count and digest of every cell, then the smallest digests."""
+    table = f"transform({cells}, c -> if(c.n = 0 and c.key = 0, '', concat(c.n, ':', hex(c.key))))"
+    return F.expr(f"concat(array_join({table}, ','), ';', array_join(transform(slice({digests}, 1, {_SMALLEST}), d -> hex(d)), ','))")
 
 
 def _counted(found: str) -> tuple[Column, Column]:
     return tuple(F.expr(f"cast(size(filter({found}, c -> c.n = {n})) as bigint)") for n in (1, -1))
 
 
-def compare_versions(pairs: DataFrame, space: Workspace) -> DataFrame:
+def recover_differences(pairs: DataFrame, space: Workspace) -> DataFrame:
     """``pair``, ``only_a`` and ``only_b``: how many paragraphs only one version has.
 
-    ``pairs`` has a unique ``pair``, the digests ``a`` and ``b`` and their
-    tables ``cells_a`` and ``cells_b``.  Pairs whose difference exceeds the
-    tables are tried again with larger ones: their digests are dealt over as
-    many tables as the difference may need, and four times as many for each
-    table that fails again.
+    ``pairs`` has a unique ``pair``, the digests ``a`` and ``b`` and a first
+    guess of the ``difference``.  The digests of a pair are dealt over as many
+    tables as its difference needs, and over four times as many whenever a
+    table cannot be emptied.
     """
-    tried = pairs.withColumn("peeled", F.expr(peel_cells(subtract_cells("cells_a", "cells_b"))))
-    tried = space.write(tried.select("pair", *(F.when(F.col("peeled.left") > 0, F.col(c)).alias(c) for c in "ab"), F.col("peeled.left").alias("left"), *(c.alias(n) for c, n in zip(_counted("peeled.found"), ("only_a", "only_b")))))
-    done = tried.where("left = 0").select("pair", "only_a", "only_b")
-    tables = F.greatest(F.lit(2), F.ceil((F.size("a") + F.size("b")) / _CAPACITY)).cast("long")
-    failed = tried.where("left > 0").withColumn("tables", tables)
+    single = pairs.where(F.col("difference") <= _CAPACITY)
+    peeled = single.withColumn("peeled", F.expr(peel_cells(subtract_cells(sketch_cells("a"), sketch_cells("b")))))
+    counts = [c.alias(n) for c, n in zip(_counted("peeled.found"), ("only_a", "only_b"))]
+    tried = space.write(peeled.select("pair", *(F.when(F.col("peeled.left") > 0, F.col(c)).alias(c) for c in "ab"), *counts))
+    done = tried.where("a IS NULL").select("pair", "only_a", "only_b")
+    waiting = tried.where("a IS NOT NULL").select("pair", "a", "b", F.lit(4).cast("long").alias("tables"))
+    waiting = waiting.union(pairs.where(F.col("difference") > _CAPACITY).select("pair", "a", "b", F.ceil(F.col("difference") / _CAPACITY * 1.5).alias("tables")))
     entries = "transform(a, d -> named_struct('digest', d, 'n', 1)) || transform(b, d -> named_struct('digest', d, 'n', -1))"
-    failed = failed.select("pair", "tables", F.explode(F.expr(entries)).alias("entry")).select("pair", "tables", "entry.*")
+    failed = waiting.select("pair", "tables", F.explode(F.expr(entries)).alias("entry")).select("pair", "tables", "entry.*")
     while True:
         # The table of a digest depends on the digest alone, so both versions agree on it.
         dealt = failed.withColumn("table", F.pmod(F.xxhash64("digest", "tables"), "tables"))
@@ -115,52 +129,46 @@ def compare_versions(pairs: DataFrame, space: Workspace) -> DataFrame:
         side = "transform(filter(entries, e -> e.n = {n}), e -> e.digest)"
         cells = subtract_cells(sketch_cells(side.format(n=1)), sketch_cells(side.format(n=-1)))
         peeled = grouped.withColumn("peeled", F.expr(peel_cells(cells)))
-        only_a, only_b = _counted("peeled.found")
         retry = F.when(F.col("peeled.left") > 0, F.col("entries")).alias("entries")
-        tried = space.write(peeled.select("pair", (F.col("tables") * 4 + 1).alias("tables"), retry, only_a.alias("only_a"), only_b.alias("only_b")))
+        tried = space.write(peeled.select("pair", (F.col("tables") * 4 + 1).alias("tables"), retry, *counts))
         done = done.union(tried.where("entries IS NULL").select("pair", "only_a", "only_b"))
         failed = tried.where("entries IS NOT NULL").select("pair", "tables", F.explode("entries").alias("entry")).select("pair", "tables", "entry.*")
         if failed.isEmpty():
             return done.groupBy("pair").agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
 
 
-def likeness(size_a: Column, only_a: Column, only_b: Column) -> Column:
-    """Shared paragraphs as a share of all; two texts without paragraphs are alike."""
-    every = size_a + only_b
-    return F.when(every > 0, (size_a - only_a) / every).otherwise(F.lit(1.0))
+def compare_versions(pairs: DataFrame, space: Workspace) -> DataFrame:
+    """``pair`` and ``likeness`` (shared paragraphs of all paragraphs, 0 to 1) of texts given by their digests ``a`` and ``b``."""
+    guess = estimated_likeness(F.col("a"), F.col("b"))
+    guessed = pairs.withColumn("guess", guess).withColumn("difference", (F.size("a") + F.size("b")) * (1 - F.col("guess")) / (1 + F.col("guess")))
+    found = recover_differences(guessed.where(F.col("guess") >= _VERSIONS_FROM).select("pair", "a", "b", "difference"), space)
+    joined = guessed.select("pair", "guess", F.size("a").alias("n_a"), F.size("b").alias("n_b")).join(found, "pair", "left")
+    every = F.col("n_a") + F.col("only_b")
+    exact = F.when(every > 0, (F.col("n_a") - F.col("only_a")) / every).otherwise(1.0)
+    return joined.select("pair", F.when(F.col("only_a").isNull(), F.col("guess")).otherwise(exact).alias("likeness"))
 
 
 def fingerprint_versions(versions: DataFrame, space: Workspace) -> DataFrame:
     """Fingerprint two versions of every document and compare them.
 
-    ``versions`` has a unique ``doc_id``, ``text``, its ``edited`` version and
-    ``next_id``, another document to compare with.  Columns: ``doc_id``,
-    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next`` (shared paragraphs of all paragraphs, 0
-    to 1).  Null texts are empty; a document whose ``next_id`` is missing has
-    a null ``near_next``.
+    ``versions`` has a unique ``place``, ``text``, its ``edited`` version and
+    ``next_place``, another document to compare with; other columns are kept.
+    Adds ``n_chars``, ``edited_sha256``, ``fingerprint``,
+    ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness, 0 to
+    1) and drops both texts.  Null texts are empty; a document whose
+    ``next_place`` is missing has a null ``near_next``.
     """
-    digests = versions.select(
-        "doc_id",
-        "next_id",
+    known = space.write(versions.select(
+        *(c for c in versions.columns if c not in ("text", "edited")),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
         paragraph_digests(F.col("text")).alias("a"),
         paragraph_digests(F.col("edited")).alias("b"),
-    )
-    known = space.write(digests.select("*", F.expr(sketch_cells("a")).alias("cells_a"), F.expr(sketch_cells("b")).alias("cells_b")))
-    own = known.select((F.col("doc_id") * 2).alias("pair"), "a", "b", "cells_a", "cells_b")
-    other = known.select(F.col("doc_id").alias("other_id"), F.col("a").alias("b"), F.col("cells_a").alias("cells_b"))
-    following = known.select("doc_id", "next_id", "a", "cells_a").join(other, F.col("next_id") == F.col("other_id"))
-    following = following.select((F.col("doc_id") * 2 + 1).alias("pair"), "a", "b", "cells_a", "cells_b")
-    found = compare_versions(own.union(following), space)
-    by_doc = found.groupBy(F.floor(F.col("pair") / 2).alias("of_doc")).agg(
-        *(F.max(F.when(F.pmod(F.col("pair"), F.lit(2)) == k, F.col(c))).alias(f"{c}_{n}") for k, n in ((0, "edited"), (1, "next")) for c in ("only_a", "only_b"))
-    )
-    compared = known.join(by_doc, F.col("doc_id") == F.col("of_doc"), "left")
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256",
-        fingerprint_text("cells_a").alias("fingerprint"), fingerprint_text("cells_b").alias("edited_fingerprint"),
-        likeness(F.size("a"), F.col("only_a_edited"), F.col("only_b_edited")).alias("near_edited"),
-        likeness(F.size("a"), F.col("only_a_next"), F.col("only_b_next")).alias("near_next"),
-    )
+    ))
+    near = compare_versions(known.select(F.col("place").alias("pair"), "a", "b"), space).select(F.col("pair").alias("place"), F.col("likeness").alias("near_edited"))
+    # Neighbours are strangers as a rule, so only the smallest digests of one move.
+    few = known.select(F.col("place").alias("next_place"), F.slice("a", 1, _SMALLEST).alias("few"))
+    beside = known.select("place", "next_place", F.slice("a", 1, _SMALLEST).alias("own")).join(few, "next_place")
+    beside = beside.select("place", estimated_likeness(F.col("own"), F.col("few")).alias("near_next"))
+    prints = known.withColumns({"fingerprint": fingerprint_text(sketch_cells("a"), "a"), "edited_fingerprint": fingerprint_text(sketch_cells("b"), "b")})
+    return prints.drop("a", "b").join(near, "place").join(beside, "place", "left")
