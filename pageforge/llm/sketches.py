@@ -105,6 +105,19 @@ def _counted(found: str) -> tuple[Column, Column]:
     return tuple(F.expr(f"cast(size(filter({found}, c -> c.n = {n})) as bigint)") for n in (1, -1))
 
 
+def _peeled(sides: DataFrame, *more: Column) -> DataFrame:
+    """Try one table per row with digests ``a`` and ``b``, which stay only where the table cannot be emptied."""
+    peeled = sides.withColumn("peeled", F.expr(peel_cells(subtract_cells(sketch_cells("a"), sketch_cells("b")))))
+    counts = (c.alias(n) for c, n in zip(_counted("peeled.found"), ("only_a", "only_b")))
+    return peeled.select("pair", *more, *(F.when(F.col("peeled.left") > 0, F.col(c)).alias(c) for c in "ab"), *counts)
+
+
+def _entries(waiting: DataFrame) -> DataFrame:
+    """One row per digest: 1 for the first version, -1 for the other."""
+    entries = "transform(a, d -> named_struct('digest', d, 'n', 1)) || transform(b, d -> named_struct('digest', d, 'n', -1))"
+    return waiting.select("pair", "tables", F.explode(F.expr(entries)).alias("entry")).select("pair", "tables", "entry.*")
+
+
 def recover_differences(pairs: DataFrame, space: Workspace) -> DataFrame:
     """``pair``, ``only_a`` and ``only_b``: how many paragraphs only one version has.
 
@@ -113,26 +126,18 @@ def recover_differences(pairs: DataFrame, space: Workspace) -> DataFrame:
     tables as its difference needs, and over four times as many whenever a
     table cannot be emptied.
     """
-    single = pairs.where(F.col("difference") <= _CAPACITY)
-    peeled = single.withColumn("peeled", F.expr(peel_cells(subtract_cells(sketch_cells("a"), sketch_cells("b")))))
-    counts = [c.alias(n) for c, n in zip(_counted("peeled.found"), ("only_a", "only_b"))]
-    tried = space.write(peeled.select("pair", *(F.when(F.col("peeled.left") > 0, F.col(c)).alias(c) for c in "ab"), *counts))
+    tried = space.write(_peeled(pairs.where(F.col("difference") <= _CAPACITY)))
     done = tried.where("a IS NULL").select("pair", "only_a", "only_b")
     waiting = tried.where("a IS NOT NULL").select("pair", "a", "b", F.lit(4).cast("long").alias("tables"))
     waiting = waiting.union(pairs.where(F.col("difference") > _CAPACITY).select("pair", "a", "b", F.ceil(F.col("difference") / _CAPACITY * 1.5).alias("tables")))
-    entries = "transform(a, d -> named_struct('digest', d, 'n', 1)) || transform(b, d -> named_struct('digest', d, 'n', -1))"
-    failed = waiting.select("pair", "tables", F.explode(F.expr(entries)).alias("entry")).select("pair", "tables", "entry.*")
+    failed = _entries(waiting)
     while True:
         # The table of a digest depends on the digest alone, so both versions agree on it.
         dealt = failed.withColumn("table", F.pmod(F.xxhash64("digest", "tables"), "tables"))
-        grouped = dealt.groupBy("pair", "tables", "table").agg(F.collect_list(F.struct("digest", "n")).alias("entries"))
-        side = "transform(filter(entries, e -> e.n = {n}), e -> e.digest)"
-        cells = subtract_cells(sketch_cells(side.format(n=1)), sketch_cells(side.format(n=-1)))
-        peeled = grouped.withColumn("peeled", F.expr(peel_cells(cells)))
-        retry = F.when(F.col("peeled.left") > 0, F.col("entries")).alias("entries")
-        tried = space.write(peeled.select("pair", (F.col("tables") * 4 + 1).alias("tables"), retry, *counts))
-        done = done.union(tried.where("entries IS NULL").select("pair", "only_a", "only_b"))
-        failed = tried.where("entries IS NOT NULL").select("pair", "tables", F.explode("entries").alias("entry")).select("pair", "tables", "entry.*")
+        sides = (F.collect_list(F.when(F.col("n") == n, F.col("digest"))).alias(side) for side, n in (("a", 1), ("b", -1)))
+        tried = space.write(_peeled(dealt.groupBy("pair", "tables", "table").agg(*sides), (F.col("tables") * 4 + 1).alias("tables")))
+        done = done.union(tried.where("a IS NULL").select("pair", "only_a", "only_b"))
+        failed = _entries(tried.where("a IS NOT NULL"))
         if failed.isEmpty():
             return done.groupBy("pair").agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
 
@@ -170,5 +175,7 @@ def fingerprint_versions(versions: DataFrame, space: Workspace) -> DataFrame:
     few = known.select(F.col("place").alias("next_place"), F.slice("a", 1, _SMALLEST).alias("few"))
     beside = known.select("place", "next_place", F.slice("a", 1, _SMALLEST).alias("own")).join(few, "next_place")
     beside = beside.select("place", estimated_likeness(F.col("own"), F.col("few")).alias("near_next"))
-    prints = known.withColumns({"fingerprint": fingerprint_text(sketch_cells("a"), "a"), "edited_fingerprint": fingerprint_text(sketch_cells("b"), "b")})
-    return prints.drop("a", "b").join(near, "place").join(beside, "place", "left")
+    # The long fingerprints are written out last, so they never move.
+    compared = known.join(near, "place").join(beside, "place", "left")
+    prints = {"fingerprint": fingerprint_text(sketch_cells("a"), "a"), "edited_fingerprint": fingerprint_text(sketch_cells("b"), "b")}
+    return compared.withColumns(prints).drop("a", "b")
