@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _RANGE_BITS = 12
+# The plan of a mixture is sent to all tasks up to this many sources, and joined by a shuffle beyond.
+MOST_SENT = 50_000
 
 
 def word_count(text) -> F.Column:
@@ -88,7 +90,10 @@ def plan_mixture(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_
 
 def _planned(docs: DataFrame, plan: DataFrame, seed: int) -> tuple[DataFrame, F.Column, F.Column]:
     """Rows with their source's plan; whole passes and words of a partial pass for each."""
+    # Whole documents stay where they are as long as the list of sources is short.
+    is_short = plan.limit(MOST_SENT + 1).count() <= MOST_SENT
     plan = plan.select(F.struct("*").alias("mixture_plan"))
+    plan = F.broadcast(plan) if is_short else plan
     joined = docs.join(plan, docs["source"].eqNullSafe(F.col("mixture_plan.source")), "left")
     key, p = _key(seed), F.col("mixture_plan")
     null_first = F.coalesce(F.col("doc_id") < p["cut_id"], F.col("doc_id").isNull() & p["cut_id"].isNotNull())

@@ -11,6 +11,7 @@ probabilities decides which candidates are added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -82,7 +83,7 @@ def _digits(text: str) -> str:
 
 # Looser shapes of the same kinds.
 _LOOSE = (
-    re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}){1,4}"),
+    re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}){1,4}"),
     None,
     re.compile(r"(?<![0-9A-Za-z.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}(?![0-9A-Za-z-])"),
     re.compile(r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{2,4}[ -]?[0-9]{2,5}(?:[ -][0-9]{1,4})?(?![0-9A-Za-z-])"),
@@ -200,11 +201,17 @@ def train_span_model(docs: DataFrame) -> SpanModel:
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Strict spans, and the same with accepted candidates that overlap none of them."""
     strict = strict_spans(text)
-    spans, taken = list(strict), sorted((s.start, s.end) for s in strict)
+    spans, taken = list(strict), []
+    for start, end in sorted((s.start, s.end) for s in strict):
+        if taken and start < taken[-1][1]:
+            before = taken.pop()
+            start, end = before[0], max(end, before[1])
+        taken.append((start, end))
     for c in candidates(text):
-        if model.accepts(c.code()) and all(c.span.end <= a or b <= c.span.start for a, b in taken):
+        place = bisect_left(taken, (c.span.end, 0))
+        if model.accepts(c.code()) and (not place or taken[place - 1][1] <= c.span.start):
             spans.append(c.span)
-            taken.append((c.span.start, c.span.end))
+            taken.insert(place, (c.span.start, c.span.end))
     return strict, sorted(spans)
 
 

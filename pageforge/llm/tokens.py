@@ -36,8 +36,8 @@ def _printable_bytes() -> dict[str, int]:
 class TokenEncoder:
     """Encodes texts with a byte-level BPE ``tokenizers`` file.
 
-    The ids equal those of the ``tokenizers`` library for the whole text
-    without special tokens; strings of special tokens are ordinary text.
+    The ids equal those of the ``tokenizers`` library for the whole text: no
+    special tokens are added, but their strings inside a text get their ids.
     Natural text repeats its words and a space before a word always opens a
     new piece of the split, so the distinct words of a few megabytes of text
     are encoded once and their ids are copied to every place.
@@ -51,7 +51,8 @@ class TokenEncoder:
         model, split = spec["model"], spec.get("pre_tokenizer") or {}
         if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec.get("normalizer"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        special = {t["content"] for t in spec.get("added_tokens", ())}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+        self._special = {content.encode(): i for content, i in special.items()}
         byte = _printable_bytes()
         ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -62,8 +63,31 @@ class TokenEncoder:
     def _encode_bytes(self, data: np.ndarray) -> np.ndarray:
         return np.array(self._bpe.encode_ordinary(data.tobytes().decode("utf-8")), dtype="<u4")
 
+    def _special_places(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, tuple[int, int]]:
+        """Where strings of special tokens start: their end and id.  None crosses the end of its text."""
+        raw, found = data.tobytes(), {}
+        for content, i in self._special.items():
+            at = raw.find(content)
+            while at >= 0:
+                end = at + len(content)
+                if np.searchsorted(offsets, at, side="right") == np.searchsorted(offsets, end, side="left"):
+                    found[at] = end, i
+                at = raw.find(content, at + 1)
+        return found
+
     def encode_run(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of several texts in one array, and where each text's ids start and end."""
+        special = self._special_places(data, offsets)
+        if not special:
+            return self._encode_plain(data, offsets)
+        # The text between special tokens is encoded as if it stood alone.
+        cuts = np.unique([*offsets, *special, *(end for end, _ in special.values())])
+        ids, bounds = self._encode_plain(data, cuts)
+        parts = [np.array([special[cut][1]], "<u4") if cut in special else ids[a:b] for cut, a, b in zip(cuts.tolist(), bounds, bounds[1:])]
+        ends = np.append(0, np.cumsum([len(p) for p in parts]))
+        return np.concatenate(parts), ends[np.searchsorted(cuts, offsets)]
+
+    def _encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.empty(0, "<u4"), np.zeros(len(offsets), dtype=np.int64)
         opens = np.zeros(len(data), dtype=bool)

@@ -16,7 +16,6 @@ ODD_TEXTS = [
 
 def test_ids_equal_those_of_the_tokenizer_library():
     reference = Tokenizer.from_file(default_tokenizer())
-    reference.encode_special_tokens = True
     expected = [reference.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
     found = [ids.tolist() for ids in encoder(default_tokenizer()).encode_column(pa.array(ODD_TEXTS, pa.string()))]
     assert found == expected
