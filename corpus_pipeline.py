@@ -14,32 +14,50 @@ from pageforge.llm.tokens import default_tokenizer
 from pageforge.llm.workspace import Workspace, read_corpus_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores if the documents have such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier finds more likely poor than good."""
+    """Drop documents that the quality classifier finds more likely poor than good.
+
+    A null or empty text has the score of a text without features.
+    """
     model = quality.train_quality(docs, read_corpus_table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, model, "quality_score").where("quality_score >= 0.5").drop("quality_score")
+    score = free_name(docs, "quality_score")
+    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of every group of near copies.
 
-    Rows that repeat both id and text stay once.
+    Rows that repeat both id and text stay once.  Documents without words are
+    like no other and stay.
     """
     groups = jaccard.similar_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    name = free_name(docs, "first_id")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name))
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind; null texts stay null."""
     return pii.mask_personal_data(docs, pii.train_span_model(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source has its share of words."""
-    sizes = Workspace(spark).write(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    return mixing.mix(docs, mixing.plan_mixture(sizes))
+    """Repeat or leave out documents so that every source has its share of words.
+
+    A document without words has no share: it stays only where its whole
+    source does.
+    """
+    space = Workspace(spark)
+    sizes = space.write(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    return mixing.mix(docs, space.write(mixing.plan_mixture(sizes)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
