@@ -183,8 +183,8 @@ def quarantine_job(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT)
     return a.select("table", *POS, "reasons", (F.size("reasons") == 0).alias("valid"), *RECORD_COLUMNS)
 
 
-def _kept(spark, tables_dir, run_ts=RUN_TS_DEFAULT):
-    return R.kept_records(_annotated(spark, tables_dir, run_ts))
+def _kept(spark, tables_dir, run_ts=RUN_TS_DEFAULT, columns=RECORD_COLUMNS):
+    return R.kept_records(_annotated(spark, tables_dir, run_ts), columns=columns)
 
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
@@ -282,56 +282,56 @@ def null_profile_by_source(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_D
 
 def price_stats(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Price statistics of kept books."""
-    books = _kind(_kept(spark, tables_dir, run_ts), "books").where(F.col("price").isNotNull())
+    books = _kind(_kept(spark, tables_dir, run_ts, ["price"]), "books").where(F.col("price").isNotNull())
     return pf.price_stats(books)
 
 
 def category_price_summary(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Per source and category: counts and price statistics of kept books."""
-    return pf.category_price_summary(_kind(_kept(spark, tables_dir, run_ts), "books"))
+    return pf.category_price_summary(_kind(_kept(spark, tables_dir, run_ts, ["source", "category", "price"]), "books"))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Kept books per rating 1..5."""
-    return pf.rating_histogram(_kind(_kept(spark, tables_dir, run_ts), "books"))
+    return pf.rating_histogram(_kind(_kept(spark, tables_dir, run_ts, ["rating"]), "books"))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Record counts per kind and distinct categories, authors and tags."""
-    return pf.distinct_counts(_kept(spark, tables_dir, run_ts))
+    return pf.distinct_counts(_kept(spark, tables_dir, run_ts, ["category", "author", "tags"]))
 
 
 def top_categories(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, k: int = 10) -> DataFrame:
     """Most frequent categories of kept books."""
-    books = _kind(_kept(spark, tables_dir, run_ts), "books")
+    books = _kind(_kept(spark, tables_dir, run_ts, ["category"]), "books")
     return pf.top_k(pf.category_values(books), "category", k)
 
 
 def top_authors(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, k: int = 10) -> DataFrame:
     """Most frequent authors of kept quotes."""
-    quotes = _kind(_kept(spark, tables_dir, run_ts), "quotes")
+    quotes = _kind(_kept(spark, tables_dir, run_ts, ["author"]), "quotes")
     return pf.top_k(pf.author_values(quotes), "author", k)
 
 
 def top_tags(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT, k: int = 10) -> DataFrame:
     """Most frequent tags of kept quotes."""
-    quotes = _kind(_kept(spark, tables_dir, run_ts), "quotes")
+    quotes = _kind(_kept(spark, tables_dir, run_ts, ["tags"]), "quotes")
     return pf.top_k(pf.tag_values(quotes), "tag", k)
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Sketch-based distinct counts of kept records."""
-    return pf.approx_distinct_counts(_kept(spark, tables_dir, run_ts))
+    return pf.approx_distinct_counts(_kept(spark, tables_dir, run_ts, ["category", "author", "tags"]))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Approximate price quantiles of kept books."""
-    return pf.approx_price_quantiles(_kind(_kept(spark, tables_dir, run_ts), "books"))
+    return pf.approx_price_quantiles(_kind(_kept(spark, tables_dir, run_ts, ["price"]), "books"))
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:
     """Top tags of kept quotes with bounded count error."""
-    return pf.approx_top_tags(_kind(_kept(spark, tables_dir, run_ts), "quotes"))
+    return pf.approx_top_tags(_kind(_kept(spark, tables_dir, run_ts, ["tags"]), "quotes"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, run_ts=RUN_TS_DEFAULT) -> DataFrame:

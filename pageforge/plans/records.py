@@ -46,6 +46,11 @@ def kept(annotated: DataFrame, order=ORD_COLUMNS) -> DataFrame:
     return keep_first(valid(annotated), key="fingerprint", order=order)
 
 
-def kept_records(annotated: DataFrame, order=ORD_COLUMNS) -> DataFrame:
-    """The consolidated dataset: fingerprint, the 12 canonical columns and source_kind."""
-    return kept(annotated, order).select("fingerprint", *RECORD_COLUMNS, "source_kind", *order)
+def kept_records(annotated: DataFrame, order=ORD_COLUMNS, columns=RECORD_COLUMNS) -> DataFrame:
+    """The consolidated dataset: fingerprint, the canonical columns, source_kind and the order.
+
+    A caller that needs few ``columns`` names them: only those are read and
+    pass through the deduplication.
+    """
+    chosen = [c for c in columns if c not in ("fingerprint", "source_kind", *order)]
+    return kept(annotated.select("fingerprint", *chosen, "source_kind", *order, "reasons"), order).drop("reasons")

@@ -19,6 +19,11 @@ def test_no_single_partition_funnel(spark, store, name):
     assert "SinglePartition" not in plan
 
 
+def test_reports_read_only_what_they_need(spark, store):
+    for name, unread in (("top_categories", "description_raw"), ("price_stats", "availability_raw"), ("top_tags", "description_raw")):
+        assert unread not in plan_of(getattr(jobs, name)(spark, store))
+
+
 def test_book_conform_stays_in_the_jvm(spark, store):
     plan = plan_of(jobs.conform_books_job(spark, store))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
