@@ -43,7 +43,8 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def estimated_likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs as a share of all, from the smallest digests of both; 1 for two texts without any."""
+    """Shared paragraphs as a share of all, from the smallest of both sorted lists of digests; 1 for two texts without any."""
+    a, b = (F.slice(digests, 1, _SMALLEST) for digests in (a, b))
     smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, _SMALLEST)
     shared = F.size(F.array_intersect(F.array_intersect(smallest, a), b))
     return F.when(F.size(smallest) > 0, shared / F.size(smallest)).otherwise(1.0)
