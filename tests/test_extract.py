@@ -1,7 +1,11 @@
 """HTML extraction of containers, links and details (pages made up for the tests)."""
 
+import gc
+
+import pyarrow as pa
+
 from pageforge.sources import html as H
-from pageforge.sources.extract import page_items, _Compiled
+from pageforge.sources.extract import _Compiled, _extract_batches, page_items
 from pageforge.sources.specs import BOOKS, QUOTES
 
 SPECS = [_Compiled(BOOKS), _Compiled(QUOTES)]
@@ -115,3 +119,22 @@ def test_custom_layout_spec_extracts_same_kind():
     assert [(r["title"], r["source_url"], r["price_raw"], r["rating_raw"], r["availability_raw"]) for r in rows] == [
         ("Moss", "https://alt.example/m/1", "€2,50", "stars two", None)
     ]
+
+
+def test_parsed_pages_are_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        for page in (BOOK_PAGE, QUOTE_PAGE):
+            assert items("https://shop.example/index.html", page, "page")
+        assert not [o for o in gc.get_objects() if isinstance(o, H.Node)]
+    finally:
+        gc.enable()
+
+
+def test_items_leave_before_all_pages_are_parsed():
+    columns = [[1] * 3000, ["https://shop.example/index.html"] * 3000, [BOOK_PAGE] * 3000]
+    pages = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["page_id", "url", "html"])
+    sizes = [batch.num_rows for batch in _extract_batches([BOOKS, QUOTES])(iter([pages]))]
+    assert sum(sizes) == 9000  # a book, a next link and a page marker each
+    assert max(sizes) < 1100
