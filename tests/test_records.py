@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from pageforge.operators import dedup
 from pageforge.operators import funnel as fn
 from pageforge.operators import profile as pf
 from pageforge.operators.dedup import keep_first, occurrence_rank
@@ -150,3 +151,18 @@ def test_null_profile_counts_empty_strings(spark):
     assert prof["price"] == (0, 0.0)
     empty = pf.null_profile(spark.createDataFrame([], schema)).collect()
     assert {(r["nulls"], r["null_pct"]) for r in empty} == {(0, 0.0)}
+
+
+def test_later_occurrences_rank_only_repeated_keys(spark, monkeypatch):
+    ranked = []
+
+    def watched(df, *args):
+        ranked.append(df.count())
+        return occurrence_rank(df, *args)
+
+    monkeypatch.setattr(dedup, "occurrence_rank", watched)
+    rows = [("hot", n // 2) for n in range(40)] + [("twice", 5), ("twice", 1)] + [(f"single {n}", n) for n in range(100)]
+    later = dedup.later_occurrences(spark.createDataFrame(rows, "fingerprint string, pos int"), order=["pos"])
+    got = sorted((r.fingerprint, r.occurrence, r.pos) for r in later.collect())
+    assert got == [("hot", n + 1, n // 2) for n in range(1, 40)] + [("twice", 2, 5)]
+    assert ranked == [42]
